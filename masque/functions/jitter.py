@@ -43,18 +43,17 @@ def float_hash(x: Column) -> Column:
     """The 64-bit hash the reference runtime gives the double ``x``.
 
     Since ``2**61 = 1 (mod P)``, ``|x| mod P`` is the integer part plus the
-    sum of the successive 61-bit limbs of the fraction, each exact in double
-    arithmetic.  NULL for NULL, NaN, infinities and ``|x| >= 2**62``.
+    successive 61-bit limbs of the fraction.  Limb ``k`` is
+    ``floor(fmod(|x| * 2**(61k), 2**61))``: scaling by a power of two and
+    ``fmod`` are exact in double arithmetic, and each limb reads ``|x|``
+    once, so the expression stays linear in the number of limbs.  NULL for
+    NULL, NaN, infinities and ``|x| >= 2**62``.
     """
     a = F.abs(x.cast("double"))
-    whole = F.floor(a)
-    residue = F.pmod(whole, F.lit(MERSENNE_61))
-    frac = a - whole.cast("double")
-    for _ in range(_LIMBS):
-        scaled = frac * F.lit(_TWO_61)
-        limb = F.floor(scaled)
+    residue = F.pmod(F.floor(a), F.lit(MERSENNE_61))
+    for k in range(1, _LIMBS + 1):
+        limb = F.floor((a * F.lit(float(2.0 ** (61 * k)))) % F.lit(_TWO_61))
         residue = F.pmod(residue + limb, F.lit(MERSENNE_61))
-        frac = scaled - limb.cast("double")
     signed = (F.when(x >= 0, residue)
               .when(residue == 1, F.lit(-2).cast("long"))
               .otherwise(-residue))

@@ -21,10 +21,13 @@ from masque.functions.age import age_band, age_years
 from masque.functions.email import email_domain
 from masque.functions.jitter import bounded_shift, hash_steps
 from masque.operators import anonymize as anon
-from masque.operators import stats
-from masque.plans import report
+from masque.operators import catalog as cat
+from masque.operators import envelopes as env
+from masque.operators import quality, stats
+from masque.plans import report, runs, storage, views
 from masque.schemas import KM_PER_DEGREE
-from masque.sources.tables import read_table
+from masque.sources.requests import plan_requests
+from masque.sources.tables import read_table, table_path
 
 AS_OF = "2026-07-01"
 PROVIDER = "gmail.example"
@@ -174,3 +177,187 @@ def filter_persons(spark: SparkSession, tables: str) -> DataFrame:
 def full_report(spark: SparkSession, tables: str) -> DataFrame:
     """The six-part report over the stored persons table, long form."""
     return report.report_long(_persons(spark, tables), COUNTRY, PROVIDER)
+
+
+def report_json_sink(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the report as one indented JSON file and return the text read back from it."""
+    path = storage.fresh_dir(spark, "report") + "/report.json"
+    runs.write_report(spark, _persons(spark, tables), path, country=COUNTRY, provider=PROVIDER)
+    return storage.read_text(spark, path).select(F.col("value").alias("report"))
+
+
+def pii_leak_check(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.pii_leak_check(_persons(spark, tables))
+
+
+# --- recorded REST responses ------------------------------------------------------
+
+def _responses(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "api_responses")
+
+
+def _api_records(spark: SparkSession, tables: str) -> DataFrame:
+    return env.unpack_records(env.parse_responses(_responses(spark, tables)))
+
+
+def envelope_unpack(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per element of every usable envelope, as JSON text."""
+    return _api_records(spark, tables).select("response_id", "pos", F.to_json("record").alias("record"))
+
+
+def envelope_errors(spark: SparkSession, tables: str) -> DataFrame:
+    return env.envelope_errors(_responses(spark, tables))
+
+
+def anonymize_json_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Kept API records in the persons layout, keyed by (response_id, pos)."""
+    return env.anonymize_records(_api_records(spark, tables), as_of=AS_OF, seed=SEED, radius_km=RADIUS_KM)
+
+
+def invalid_record_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    return env.quarantine(_api_records(spark, tables))
+
+
+def reject_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return env.reject_counts(_api_records(spark, tables))
+
+
+def flatten_fields(spark: SparkSession, tables: str) -> DataFrame:
+    return env.flatten_fields(_api_records(spark, tables))
+
+
+def mask_pii(spark: SparkSession, tables: str) -> DataFrame:
+    return env.mask_identifiers(_api_records(spark, tables))
+
+
+def field_issue_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return env.field_issue_counts(_api_records(spark, tables), as_of=AS_OF)
+
+
+def repeated_responses(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.repeated_responses(_responses(spark, tables))
+
+
+def short_responses(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.short_responses(_responses(spark, tables))
+
+
+def batched_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """The API calls each scheduled run makes."""
+    return plan_requests(read_table(spark, tables, "fetch_runs"))
+
+
+def run_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return runs.run_summary(read_table(spark, tables, "fetch_runs"), _responses(spark, tables))
+
+
+def _settings(spark: SparkSession, name: str) -> runs.RunSettings:
+    base = storage.fresh_dir(spark, name)
+    return runs.RunSettings(table_path=f"{base}/persons", report_path=f"{base}/reports/report.json",
+                            database="masque_" + base.rsplit("-", 1)[-1], as_of=AS_OF, seed=SEED,
+                            radius_km=RADIUS_KM)
+
+
+def run_ingest_and_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest every run's recorded responses into a table seeded with the stored persons; report over it."""
+    settings = _settings(spark, "run-ingest")
+    runs.ingest_responses(spark, read_table(spark, tables, "fetch_runs"), _responses(spark, tables), settings,
+                          base=_persons(spark, tables))
+    return report.report_long(storage.read_persons(spark, settings.table_path), COUNTRY, PROVIDER)
+
+
+def ingest_person_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Append every landed typed record (all deliveries) to a table seeded with the stored persons; report."""
+    settings = _settings(spark, "file-ingest")
+    new_rows = anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=SEED, radius_km=RADIUS_KM)
+    runs.ingest_typed(spark, new_rows, settings, base=_persons(spark, tables))
+    return report.report_long(storage.read_persons(spark, settings.table_path), COUNTRY, PROVIDER)
+
+
+# --- the persons table: storage and views ------------------------------------------------
+
+def create_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Create the empty persons table from the catalog and describe the columns read back."""
+    schema = cat.catalog_schema(read_table(spark, tables, "field_catalog"), "persons")
+    path = storage.fresh_dir(spark, "create") + "/persons"
+    storage.create_table(spark, path, schema)
+    stored = spark.read.parquet(path).schema
+    return spark.createDataFrame(cat.describe_schema(stored), cat.DESCRIBE_SCHEMA)
+
+
+def append_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Append all anonymized landed records to a copy of the stored persons table; report the counts."""
+    path = storage.fresh_dir(spark, "append") + "/persons"
+    storage.create_table(spark, path)
+    storage.append(_persons(spark, tables), path)
+    new_rows = anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=SEED, radius_km=RADIUS_KM)
+    appended = storage.append(new_rows, path)
+    total = storage.read_persons(spark, path).count()
+    return spark.createDataFrame([(appended, total)], "appended_rows bigint, table_rows bigint")
+
+
+def parquet_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the stored persons table as a Parquet folder and read it back."""
+    out = storage.fresh_dir(spark, "export") + "/persons"
+    storage.export_table(spark, table_path(tables, "anon_persons"), out)
+    return storage.read_persons(spark, out)
+
+
+def parquet_import(spark: SparkSession, tables: str) -> DataFrame:
+    """Import the stored persons file into a table holding the anonymized landed records."""
+    path = storage.fresh_dir(spark, "import") + "/persons"
+    storage.create_table(spark, path)
+    storage.append(anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=SEED, radius_km=RADIUS_KM),
+                   path)
+    imported, total = storage.import_parquet(spark, table_path(tables, "anon_persons"), path)
+    return spark.createDataFrame([(imported, total)], "imported_rows bigint, table_rows bigint")
+
+
+def _views_over_persons(spark: SparkSession, tables: str) -> str:
+    settings = _settings(spark, "views")
+    views.register_views(spark, settings.database, table_path(tables, "anon_persons"))
+    return settings.database
+
+
+def register_views(spark: SparkSession, tables: str) -> DataFrame:
+    """Create the four views over the stored persons table and count their rows."""
+    return views.view_sizes(spark, _views_over_persons(spark, tables))
+
+
+def list_views(spark: SparkSession, tables: str) -> DataFrame:
+    return views.list_views(spark, _views_over_persons(spark, tables))
+
+
+def view_top_n(spark: SparkSession, tables: str) -> DataFrame:
+    """First five rows of the email provider view."""
+    return views.view_top_n(spark, _views_over_persons(spark, tables), "email_provider_stats", 5)
+
+
+def parameterized_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """Caller SQL joining a view with the table, with bound parameters."""
+    database = _views_over_persons(spark, tables)
+    query = (
+        "SELECT s.country, s.user_count, COUNT(p.email) AS provider_users "
+        "FROM IDENTIFIER(:db || '.country_stats') s "
+        "LEFT JOIN (SELECT country, email FROM IDENTIFIER(:persons) WHERE email = :provider) p "
+        "ON p.country = s.country "
+        "WHERE s.user_count >= :min_users GROUP BY s.country, s.user_count")
+    return views.run_sql(spark, query, {"db": database, "persons": f"parquet.`{table_path(tables, 'anon_persons')}`",
+                                        "provider": PROVIDER, "min_users": 1})
+
+
+# --- the field catalog ------------------------------------------------------------------
+
+def field_sensitivity_lists(spark: SparkSession, tables: str) -> DataFrame:
+    return cat.sensitivity_lists(read_table(spark, tables, "field_catalog"))
+
+
+def select_by_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored persons table projected to the catalog's non-masked fields."""
+    return cat.select_by_sensitivity(_persons(spark, tables), read_table(spark, tables, "field_catalog"), "persons")
+
+
+# --- landed files ------------------------------------------------------------------------
+
+def landing_file_once(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.landing_ledger(_records(spark, tables))
