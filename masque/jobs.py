@@ -27,6 +27,7 @@ from masque.operators import quality, stats
 from masque.plans import report, runs, storage, views
 from masque.schemas import KM_PER_DEGREE
 from masque.sources.requests import plan_requests
+from masque.streaming import landing
 from masque.sources.tables import read_table, table_path
 
 AS_OF = "2026-07-01"
@@ -361,3 +362,39 @@ def select_by_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
 
 def landing_file_once(spark: SparkSession, tables: str) -> DataFrame:
     return quality.landing_ledger(_records(spark, tables))
+
+
+# --- streaming ingest of landed files ------------------------------------------------------
+
+def _landing_settings(spark: SparkSession, tables: str, name: str, **extra) -> landing.LandingSettings:
+    """A landing ingest over the landed records table, with its own sink and checkpoint."""
+    base = storage.fresh_dir(spark, name)
+    source = table_path(tables, "person_records")
+    return landing.LandingSettings(
+        landing_path=tables, file_pattern=source.rsplit("/", 1)[-1], sink_path=f"{base}/sink",
+        checkpoint_path=f"{base}/checkpoint", schema=spark.read.parquet(source).schema, as_of=AS_OF, seed=SEED,
+        radius_km=RADIUS_KM, **extra)
+
+
+def stream_anonymize_landing(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the landed records through the de-identification sink and read back what it appended."""
+    settings = _landing_settings(spark, tables, "stream-anonymize")
+    landing.run_available(spark, settings)
+    return landing.ingested_rows(spark, settings)
+
+
+def stream_field_issue_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Running data-quality counts of the landed record stream, once all files are in."""
+    settings = _landing_settings(spark, tables, "stream-issues")
+    landing.run_available(spark, settings)
+    return landing.ingested_issue_counts(spark, settings)
+
+
+def incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream landed records into the persons table (starting as the stored persons); final report."""
+    base = storage.fresh_dir(spark, "refresh")
+    settings = _landing_settings(spark, tables, "refresh", report_path=f"{base}/report.json",
+                                 base_table=table_path(tables, "anon_persons"),
+                                 report_params={"country": COUNTRY, "provider": PROVIDER})
+    landing.run_available(spark, settings)
+    return report.report_long(landing.cumulative_persons(spark, settings), COUNTRY, PROVIDER)
