@@ -398,3 +398,36 @@ def incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
                                  report_params={"country": COUNTRY, "provider": PROVIDER})
     landing.run_available(spark, settings)
     return report.report_long(landing.cumulative_persons(spark, settings), COUNTRY, PROVIDER)
+
+
+# --- policies and sources ---------------------------------------------------------------------
+
+def custom_policy(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed records under a policy built from the field catalog.
+
+    The catalog's masked fields of ``persons`` are masked; the others keep
+    the standard rule of their name when there is one and pass through
+    otherwise.  Editing the catalog (or the rule map) changes the output
+    without code changes.
+    """
+    catalog = read_table(spark, tables, "field_catalog")
+    policy = anon.policy_from_catalog(catalog, "persons", anon.person_policy(as_of=AS_OF, seed=SEED))
+    records = anon.drop_null_address(_records(spark, tables))
+    return anon.apply_policy(records, policy, keep=["source_file", "row_in_file"])
+
+
+def rest_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Every run's planned requests fetched through the REST reader, replayed from recorded responses.
+
+    The recorded transport answers each request with the recorded attempts
+    of that (run, batch) in attempt order, so retries, backoff and the final
+    status follow what was recorded.  Output: one row per attempt made.
+    """
+    from masque.sources import rest
+
+    plan = plan_requests(read_table(spark, tables, "fetch_runs"))
+    transport = rest.RecordedTransport(table_path(tables, "api_responses"))
+    fetched = rest.fetch_requests(plan, transport, retry_attempts=3, backoff_factor=0.0)
+    parsed = env.parse_responses(fetched)
+    return parsed.select("run_id", "batch_no", "attempt", "http_status", "usable",
+                         F.coalesce(F.size(env.data_array(parsed)), F.lit(0)).alias("persons"))

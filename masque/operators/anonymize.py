@@ -175,3 +175,22 @@ def source_filter(records: DataFrame, gender: str | None = None, birthday_start:
     if birthday_start:
         out = out.where(parse_birthday(F.col("birthday")) >= F.lit(birthday_start).cast("date"))
     return out
+
+
+def policy_from_catalog(catalog: DataFrame, table: str, rules_from: Policy | None = None) -> Policy:
+    """A policy for ``table`` from the field catalog.
+
+    Masked fields (``is_masked`` true) are masked; the others use the rule
+    of the same name in ``rules_from`` when it has one and pass through
+    otherwise.  Output order and types follow the catalog.
+    """
+    from masque.operators.catalog import catalog_fields
+    from masque.schemas import CATALOG_TYPES
+
+    fields = catalog_fields(catalog, table)
+    known = rules_from.rules if rules_from is not None else {}
+    rules = {name: known.get(name, lambda c: c) for name, _, masked, _ in fields if not masked}
+    return Policy(rules=rules, masked=[name for name, _, masked, _ in fields if masked],
+                  order=[name for name, _, _, _ in fields],
+                  types={name: CATALOG_TYPES[str(t).upper()] for name, t, _, _ in fields
+                         if str(t).upper() in CATALOG_TYPES})
