@@ -28,11 +28,9 @@ from masque.schemas import KM_PER_DEGREE
 # Mersenne prime 2**61 - 1, negated for negative values, with -1 mapped to -2.
 MERSENNE_61 = (1 << 61) - 1
 _TWO_61 = float(1 << 61)
-# The fraction of a double is split into 61-bit limbs; four limbs reach
-# 2**-244, enough for every double whose magnitude is at least 2**-190.
+# The fraction is split into 61-bit limbs; after scaling into [2**-100, 2**62)
+# four limbs (down to 2**-244) hold every bit of the 53-bit mantissa.
 _LIMBS = 4
-# Magnitudes at or above 2**62 are not coordinates; the hash is left NULL.
-_MAX_MAGNITUDE = float(1 << 62)
 
 
 def _finite(x: Column) -> Column:
@@ -46,10 +44,16 @@ def float_hash(x: Column) -> Column:
     successive 61-bit limbs of the fraction.  Limb ``k`` is
     ``floor(fmod(|x| * 2**(61k), 2**61))``: scaling by a power of two and
     ``fmod`` are exact in double arithmetic, and each limb reads ``|x|``
-    once, so the expression stays linear in the number of limbs.  NULL for
-    NULL, NaN, infinities and ``|x| >= 2**62``.
+    once, so the expression stays linear in the number of limbs.  Scaling
+    by ``2**(61j)`` does not change the residue either, so very small and
+    very large magnitudes are first brought into ``[2**-100, 2**62)``.
+    NULL for NULL, NaN and infinities.
     """
-    a = F.abs(x.cast("double"))
+    raw = F.abs(x.cast("double"))
+    lg = F.log2(raw)
+    up = F.when((raw > 0) & (raw < F.lit(2.0 ** -100)), F.ceil((F.lit(-100.0) - lg) / 61)).otherwise(0)
+    down = F.when(raw >= F.lit(2.0 ** 61), F.ceil((lg - F.lit(60.0)) / 61)).otherwise(0)
+    a = raw * F.pow(F.lit(2.0), ((up - down) * 61).cast("double"))
     residue = F.pmod(F.floor(a), F.lit(MERSENNE_61))
     for k in range(1, _LIMBS + 1):
         limb = F.floor((a * F.lit(float(2.0 ** (61 * k)))) % F.lit(_TWO_61))
@@ -57,7 +61,7 @@ def float_hash(x: Column) -> Column:
     signed = (F.when(x >= 0, residue)
               .when(residue == 1, F.lit(-2).cast("long"))
               .otherwise(-residue))
-    return F.when(_finite(x) & (a < F.lit(_MAX_MAGNITUDE)), signed)
+    return F.when(_finite(x), signed)
 
 
 def hash_steps(x: Column, radius_km: int = 10) -> Column:
