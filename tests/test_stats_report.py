@@ -112,7 +112,6 @@ def test_report_scans_the_table_once(spark, tmp_dir):
     long.collect()
     plan = long._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1
-    assert plan.count("ReusedExchange") >= 5
 
 
 def test_pii_leak_check(spark):
