@@ -48,20 +48,25 @@ def float_hash(x: Column) -> Column:
     by ``2**(61j)`` does not change the residue either, so very small and
     very large magnitudes are first brought into ``[2**-100, 2**62)``.
     NULL for NULL, NaN and infinities.
+
+    The work is unconditional arithmetic (no value inside a CASE branch), so
+    Spark evaluates each shared sub-expression once per row.
     """
     raw = F.abs(x.cast("double"))
     lg = F.log2(raw)
-    up = F.when((raw > 0) & (raw < F.lit(2.0 ** -100)), F.ceil((F.lit(-100.0) - lg) / 61)).otherwise(0)
-    down = F.when(raw >= F.lit(2.0 ** 61), F.ceil((lg - F.lit(60.0)) / 61)).otherwise(0)
-    a = raw * F.pow(F.lit(2.0), ((up - down) * 61).cast("double"))
+    up = F.when((raw > 0) & (raw < F.lit(2.0 ** -100)), F.ceil((F.lit(-100.0) - lg) / 61).cast("double"))
+    down = F.when(raw >= F.lit(2.0 ** 61), F.ceil((lg - F.lit(60.0)) / 61).cast("double"))
+    shift = (F.coalesce(up, F.lit(0.0)) - F.coalesce(down, F.lit(0.0))) * F.lit(61.0)
+    a = raw * F.pow(F.lit(2.0), shift)
     residue = F.pmod(F.floor(a), F.lit(MERSENNE_61))
     for k in range(1, _LIMBS + 1):
         limb = F.floor((a * F.lit(float(2.0 ** (61 * k)))) % F.lit(_TWO_61))
         residue = F.pmod(residue + limb, F.lit(MERSENNE_61))
-    signed = (F.when(x >= 0, residue)
-              .when(residue == 1, F.lit(-2).cast("long"))
-              .otherwise(-residue))
-    return F.when(_finite(x), signed)
+    negative = x < 0
+    sign = F.lit(1) - F.lit(2) * negative.cast("long")
+    # Negative values hash to -m, except that -1 is reserved and becomes -2.
+    signed = residue * sign - (negative & (residue == 1)).cast("long")
+    return signed + F.when(_finite(x), F.lit(0).cast("long"))
 
 
 def hash_steps(x: Column, radius_km: int = 10) -> Column:
@@ -70,6 +75,17 @@ def hash_steps(x: Column, radius_km: int = 10) -> Column:
     return F.pmod(float_hash(x), F.lit(radius_km)).cast("int")
 
 
+def round_half_even(x: Column, places: int) -> Column:
+    """``x`` rounded to ``places`` decimals, halves to even, as a double.
+
+    ``rint`` on the scaled value is native arithmetic; it picks the same
+    double as decimal rounding except when the scaled product falls within
+    about 1e-10 of a half, and is far cheaper than Spark's decimal ``round``.
+    """
+    scale = F.lit(float(10 ** places))
+    return F.rint(x * scale) / scale
+
+
 def key_sign(seed: str, key: list[Column], axis: str) -> Column:
     """+1 or -1 from a hash of the seed, the record key and the axis.
 
@@ -85,7 +101,8 @@ def hash_step_shift(x: Column, sign: Column, radius_km: int = 10) -> Column:
     steps = hash_steps(x, radius_km)
     degrees = F.lit(radius_km / KM_PER_DEGREE)
     shifted = x.cast("double") + (steps * sign).cast("double") * degrees
-    return F.when(_finite(x), F.round(shifted, 6))
+    # NULL (not NaN) for non-finite input, without putting the shift in a CASE branch.
+    return round_half_even(shifted, 6) + F.when(_finite(x), F.lit(0.0))
 
 
 def _unit_noise(seed: str, key: list[Column], axis: str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from masque.functions.age import age_band, age_years
 from masque.functions.email import email_domain
-from masque.functions.jitter import bounded_shift, hash_steps
+from masque.functions.jitter import bounded_shift, hash_steps, round_half_even
 from masque.operators import anonymize as anon
 from masque.operators import catalog as cat
 from masque.operators import envelopes as env
@@ -93,8 +93,8 @@ def coordinate_jitter_values(spark: SparkSession, tables: str) -> DataFrame:
     return values.select(
         "value",
         steps.alias("steps"),
-        F.round(F.col("value") + steps.cast("double") * degrees, 6).alias("shifted_up"),
-        F.round(F.col("value") + (-steps).cast("double") * degrees, 6).alias("shifted_down"),
+        round_half_even(F.col("value") + steps.cast("double") * degrees, 6).alias("shifted_up"),
+        round_half_even(F.col("value") + (-steps).cast("double") * degrees, 6).alias("shifted_down"),
     )
 
 
