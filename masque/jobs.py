@@ -431,3 +431,8 @@ def rest_source(spark: SparkSession, tables: str) -> DataFrame:
     parsed = env.parse_responses(fetched)
     return parsed.select("run_id", "batch_no", "attempt", "http_status", "usable",
                          F.coalesce(F.size(env.data_array(parsed)), F.lit(0)).alias("persons"))
+
+
+def reidentification_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored persons per group-size class over gender, country, city and age band."""
+    return quality.reidentification_risk(_persons(spark, tables))

@@ -77,3 +77,30 @@ def short_responses(responses: DataFrame) -> DataFrame:
     return finals.where(F.col("usable") & (F.col("received") < F.col("requested_quantity"))).select(
         "run_id", "batch_no", F.col("requested_quantity").cast("int").alias("requested"),
         F.col("received").cast("int").alias("received"))
+
+
+QUASI_IDENTIFIERS = ["gender", "country", "city", "birthday"]
+# Group-size classes reported by ``reidentification_risk``: (label, lowest size, highest size or None).
+SIZE_CLASSES = [("1", 1, 1), ("2", 2, 2), ("3-4", 3, 4), ("5-9", 5, 9), ("10+", 10, None)]
+
+
+def reidentification_risk(persons: DataFrame, quasi_identifiers=QUASI_IDENTIFIERS) -> DataFrame:
+    """How many stored persons share their quasi-identifier values with few others.
+
+    Groups rows by the columns left in the clear (gender, country, city and
+    age band by default; NULL is a value), then reports per group-size
+    class the number of groups and of persons in them.  Persons in groups
+    of size 1 are unique on those columns and the easiest to re-identify.
+    Two aggregations: the first shuffles partial counts per group, the
+    second only one row per group.
+    """
+    sizes = persons.groupBy(*quasi_identifiers).agg(F.count(F.lit(1)).alias("k"))
+    label = None
+    for name, lo, hi in SIZE_CLASSES:
+        cond = (F.col("k") >= lo) if hi is None else F.col("k").between(lo, hi)
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+    per_class = sizes.groupBy(label.alias("group_size")).agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("k").alias("persons"))
+    order = F.array_position(F.array(*[F.lit(n) for n, _, _ in SIZE_CLASSES]), F.col("group_size"))
+    return per_class.select(order.cast("int").alias("position"), "group_size", "groups",
+                            F.col("persons").cast("long").alias("persons"))

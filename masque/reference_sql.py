@@ -273,3 +273,12 @@ UNION ALL SELECT 'longitude', 'null', COUNT(*) FILTER (WHERE null_lon) FROM flag
 """
 
 PARQUET_EXPORT_SQL = "SELECT * FROM anon_persons"
+
+REIDENTIFICATION_RISK_SQL = """
+SELECT CAST(CASE group_size WHEN '1' THEN 1 WHEN '2' THEN 2 WHEN '3-4' THEN 3 WHEN '5-9' THEN 4 ELSE 5 END AS INTEGER)
+         AS position, group_size, COUNT(*) AS groups, SUM(k) AS persons
+FROM (SELECT k, CASE WHEN k = 1 THEN '1' WHEN k = 2 THEN '2' WHEN k <= 4 THEN '3-4' WHEN k <= 9 THEN '5-9'
+                     ELSE '10+' END AS group_size
+      FROM (SELECT COUNT(*) AS k FROM anon_persons GROUP BY gender, country, city, birthday))
+GROUP BY group_size
+"""

@@ -124,3 +124,9 @@ def test_pii_leak_check(spark):
     got = {r.column_name: r.violations for r in quality.pii_leak_check(df).collect()}
     assert len(got) == 11
     assert got["email"] == 1 and got["birthday"] == 2 and got["phone"] == 1 and got["firstname"] == 0
+
+
+def test_reidentification_risk(spark):
+    rows = FIVE + [FIVE[1]] * 2
+    got = [tuple(r) for r in quality.reidentification_risk(persons(spark, rows)).orderBy("position").collect()]
+    assert got == [(1, "1", 4, 4), (3, "3-4", 1, 3)]
