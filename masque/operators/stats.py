@@ -30,7 +30,8 @@ def share_of_total(persons: DataFrame, key: str, label: str | None = None) -> Da
     """``(label, user_count, percentage)``: each group's share of all rows."""
     label = label or key
     counts = group_counts(persons, [key])
-    total = persons.select(F.count(F.lit(1))).scalar()
+    # Summing the group counts reuses their aggregation instead of scanning the table again.
+    total = counts.select(F.sum("user_count")).scalar()
     return counts.select(
         F.col(key).alias(label),
         F.col("user_count"),
