@@ -397,7 +397,7 @@ def incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
                                  base_table=table_path(tables, "anon_persons"),
                                  report_params={"country": COUNTRY, "provider": PROVIDER})
     landing.run_available(spark, settings)
-    return report.report_long(landing.cumulative_persons(spark, settings), COUNTRY, PROVIDER)
+    return report.report_from_cube(landing.cumulative_cube(spark, settings), COUNTRY, PROVIDER)
 
 
 # --- policies and sources ---------------------------------------------------------------------
