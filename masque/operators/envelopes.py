@@ -196,18 +196,28 @@ def _text(f: str) -> Column:
     return F.try_variant_get(F.col(f"_v_{f}"), "$", "string")
 
 
+def _present(f: str) -> Column:
+    """``''`` when field ``f`` is present, NULL when absent; appended to keep absent fields NULL.
+
+    The value rules themselves run unconditionally rather than inside a CASE
+    branch, so Spark evaluates their shared sub-expressions once per row.
+    """
+    return F.when(F.col(f"_v_{f}").isNotNull(), F.lit(""))
+
+
+def _string_value(f: str) -> Column:
+    """The field's text when it is a JSON string; NULL for other types, JSON null or absent."""
+    return F.when(F.col(f"_t_{f}") == F.lit("STRING"), _text(f))
+
+
 def resolved_email() -> Column:
-    """A string as ``email_domain``; any other present value is an invalid address."""
-    return F.when(F.col("_v_email").isNotNull(),
-                  F.when(F.col("_t_email") == F.lit("STRING"), email_domain(_text("email")))
-                  .otherwise(F.lit(INVALID_EMAIL)))
+    """A string as ``email_domain``; any other present value is an invalid address; absent is NULL."""
+    return F.concat(email_domain(_string_value("email")), _present("email"))
 
 
 def resolved_birthday(as_of=None) -> Column:
-    """A string as ``age_band``; any other present value is ``[unknown]``."""
-    return F.when(F.col("_v_birthday").isNotNull(),
-                  F.when(F.col("_t_birthday") == F.lit("STRING"), age_band(_text("birthday"), as_of))
-                  .otherwise(F.lit(UNKNOWN_AGE)))
+    """A string as ``age_band``; any other present value is ``[unknown]``; absent is NULL."""
+    return F.concat(age_band(_string_value("birthday"), as_of), _present("birthday"))
 
 
 def anonymized_fields(key: Sequence[Column], as_of=None, seed: str = "masque",
