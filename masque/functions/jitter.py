@@ -3,8 +3,9 @@
 Two methods:
 
 ``hash_steps`` (the compatible default) reproduces the established rule
-``round(x + k * sign * radius_km / 111.139, 6)`` where ``k`` is the
-language-level hash of the double ``x`` modulo ``radius_km``.  Note its
+``round(x + k * sign * radius_km / 111.139, 6)`` where ``k`` is Python's
+``hash`` of the float ``x`` modulo ``radius_km``, the rule older stored
+rows were written with.  Note its
 weakness: ``k`` goes up to ``radius_km - 1`` steps of ``radius_km / 111.139``
 degrees, i.e. up to about 90 km for a 10 km radius, about one value in ten
 does not move at all, and the original is one of 19 candidates that can be
@@ -38,7 +39,7 @@ def _finite(x: Column) -> Column:
 
 
 def float_hash(x: Column) -> Column:
-    """The 64-bit hash the reference runtime gives the double ``x``.
+    """Python's built-in ``hash`` of the float ``x`` (its documented numeric hash).
 
     Since ``2**61 = 1 (mod P)``, ``|x| mod P`` is the integer part plus the
     successive 61-bit limbs of the fraction.  Limb ``k`` is
@@ -79,7 +80,7 @@ def round_half_even(x: Column, places: int) -> Column:
     """``x`` rounded to ``places`` decimals, halves to even, as a double.
 
     ``rint`` on the scaled value is native arithmetic; it picks the same
-    double as decimal rounding except when the scaled product falls within
+    double as Python's ``round`` except when the scaled product falls within
     about 1e-10 of a half, and is far cheaper than Spark's decimal ``round``.
     """
     scale = F.lit(float(10 ** places))
