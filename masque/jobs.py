@@ -264,7 +264,7 @@ def run_ingest_and_report(spark: SparkSession, tables: str) -> DataFrame:
     settings = _settings(spark, "run-ingest")
     runs.ingest_responses(spark, read_table(spark, tables, "fetch_runs"), _responses(spark, tables), settings,
                           base=_persons(spark, tables))
-    return report.report_long(storage.read_persons(spark, settings.table_path), COUNTRY, PROVIDER)
+    return report.report_from_cube(runs.report_counts(spark, settings.table_path), COUNTRY, PROVIDER)
 
 
 def ingest_person_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -272,7 +272,7 @@ def ingest_person_files(spark: SparkSession, tables: str) -> DataFrame:
     settings = _settings(spark, "file-ingest")
     new_rows = anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=SEED, radius_km=RADIUS_KM)
     runs.ingest_typed(spark, new_rows, settings, base=_persons(spark, tables))
-    return report.report_long(storage.read_persons(spark, settings.table_path), COUNTRY, PROVIDER)
+    return report.report_from_cube(runs.report_counts(spark, settings.table_path), COUNTRY, PROVIDER)
 
 
 # --- the persons table: storage and views ------------------------------------------------

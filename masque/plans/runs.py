@@ -6,6 +6,10 @@ run *completes* when the final attempt of every batch is usable, otherwise
 it stores nothing.  Completed runs' records are anonymized, rejected
 records skipped (and counted), and the rows appended to the persons table.
 
+The cumulative report is computed from count cubes kept next to the table
+(``<table>_report_counts``): each append adds the cube of its own rows, so
+a run's report does not rescan the whole table.
+
 Response bodies are parsed once: the job stages the anonymized rows of every
 usable response (never raw values) with their response key, decides which
 responses belong to completed runs from small per-response counts, and
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 
 from masque.operators import envelopes as env
 from masque.plans import report, storage, views
+from masque.schemas import persons_schema
 from masque.sources.requests import plan_requests
 
 ATTEMPT_KEYS = ["run_id", "batch_no"]
@@ -122,26 +127,70 @@ def ingest_responses(spark: SparkSession, runs: DataFrame, responses: DataFrame,
     accepted = accepted_responses(runs, per_response)
     new_rows = (staged.where(F.col("pos").isNotNull() & F.col("reason").isNull())
                 .join(accepted, "response_id", "left_semi"))
-    appended = storage.append(new_rows, settings.table_path)
+    appended = append_with_counts(spark, new_rows, settings.table_path)
     view_errors = views.register_views(spark, settings.database, settings.table_path)
-    persons = storage.read_persons(spark, settings.table_path)
-    write_report(spark, persons, settings.report_path)
+    write_report_from_cube(spark, report_counts(spark, settings.table_path), settings.report_path)
     return {"appended": appended, "view_errors": view_errors, "per_response": per_response}
 
 
 def write_report(spark: SparkSession, persons: DataFrame, report_path: str, **params) -> str:
     """Compute the report, write it as one JSON file and return its text."""
-    text = report.report_json(report.report_long(persons, **params)).first()["report"]
+    return write_report_from_cube(spark, report.counts_cube(persons), report_path, **params)
+
+
+def write_report_from_cube(spark: SparkSession, cube: DataFrame, report_path: str, **params) -> str:
+    """Write the report computed from a counts cube as one JSON file and return its text."""
+    text = report.report_json(report.report_from_cube(cube, **params)).first()["report"]
     storage.write_text(spark, report_path, text)
     return text
 
 
+# --- report counts kept next to the table ------------------------------------------------
+
+def counts_path(table_path: str) -> str:
+    """Folder of the table's report counts: partial cubes, one per append."""
+    return table_path.rstrip("/") + "_report_counts"
+
+
+def ensure_report_counts(spark: SparkSession, table_path: str) -> None:
+    """Count the whole table once when it has no report counts yet."""
+    path = counts_path(table_path)
+    if not storage.path_exists(spark, path):
+        report.counts_cube(storage.read_persons(spark, table_path)).write.mode("errorifexists").parquet(path)
+
+
+def report_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table's report counts, partial cubes added up.
+
+    The ingest jobs append each batch's cube after appending its rows, so a
+    report costs the size of the cubes rather than a scan of the table.  If a
+    job dies between the two appends, or rows are appended by other means,
+    rebuild the counts from the table with ``rebuild_report_counts``.
+    """
+    return report.merge_cubes(spark.read.parquet(counts_path(table_path)))
+
+
+def rebuild_report_counts(spark: SparkSession, table_path: str, new_path: str) -> str:
+    """Count the table afresh into ``new_path`` (swap it in for the old counts folder yourself)."""
+    report.counts_cube(storage.read_persons(spark, table_path)).write.mode("errorifexists").parquet(new_path)
+    return new_path
+
+
+def append_with_counts(spark: SparkSession, rows: DataFrame, table_path: str) -> int:
+    """Append ``rows`` to the table, then their counts cube to the report counts."""
+    ensure_report_counts(spark, table_path)
+    appended = storage.append(rows, table_path)
+    cube = report.counts_cube(storage.conform(rows, persons_schema()))
+    cube.write.mode("append").parquet(counts_path(table_path))
+    return appended
+
+
 def ingest_typed(spark: SparkSession, anonymized: DataFrame, settings: RunSettings,
                  base: DataFrame | None = None) -> int:
     """Append anonymized typed records, replace the views and write the report."""
     if storage.create_table(spark, settings.table_path) and base is not None:
         storage.append(base, settings.table_path)
-    appended = storage.append(anonymized, settings.table_path)
+    appended = append_with_counts(spark, anonymized, settings.table_path)
     views.register_views(spark, settings.database, settings.table_path)
-    write_report(spark, storage.read_persons(spark, settings.table_path), settings.report_path)
+    write_report_from_cube(spark, report_counts(spark, settings.table_path), settings.report_path)
     return appended
