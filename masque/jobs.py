@@ -430,7 +430,7 @@ def rest_source(spark: SparkSession, tables: str) -> DataFrame:
     fetched = rest.fetch_requests(plan, transport, retry_attempts=3, backoff_factor=0.0)
     parsed = env.parse_responses(fetched)
     return parsed.select("run_id", "batch_no", "attempt", "http_status", "usable",
-                         F.coalesce(F.size(env.data_array(parsed)), F.lit(0)).alias("persons"))
+                         env.array_length(env.data_array(parsed)).alias("persons"))
 
 
 def reidentification_risk(spark: SparkSession, tables: str) -> DataFrame:

@@ -90,6 +90,11 @@ def data_array(parsed: DataFrame) -> Column:
     return F.when(F.col("usable"), F.try_variant_get(F.col("envelope"), "$.data", "array<variant>"))
 
 
+def array_length(arr: Column) -> Column:
+    """Elements in ``arr``, 0 when it is NULL (whatever the session's legacy size-of-null setting)."""
+    return F.when(arr.isNotNull(), F.size(arr)).otherwise(F.lit(0))
+
+
 def unpack_records(parsed: DataFrame, meta: Sequence[str] = ("response_id",), outer: bool = False) -> DataFrame:
     """One row per element of every usable ``data`` array: ``meta``, ``pos``, ``record``.
 
@@ -333,7 +338,7 @@ def records_per_response(parsed: DataFrame) -> DataFrame:
     counts need no shuffle of records.
     """
     data = data_array(parsed)
-    received = F.coalesce(F.size(data), F.lit(0))
-    kept = F.coalesce(F.size(F.filter(data, lambda r: reject_reason(r).isNull())), F.lit(0))
+    received = array_length(data)
+    kept = array_length(F.filter(data, lambda r: reject_reason(r).isNull()))
     return parsed.withColumn("received", F.when(F.col("usable"), received).cast("long")) \
                  .withColumn("kept", F.when(F.col("usable"), kept).cast("long"))

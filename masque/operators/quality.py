@@ -55,7 +55,7 @@ def repeated_responses(responses: DataFrame) -> DataFrame:
     parsed = env.parse_responses(responses)
     usable = parsed.where(F.col("usable")).select(
         "response_id", "requested_at",
-        F.size(env.data_array(parsed)).alias("persons"),
+        env.array_length(env.data_array(parsed)).alias("persons"),
         F.sha2(F.col("body"), 256).alias("digest"),
         F.length("body").alias("body_length"))
     usable = usable.where(F.col("persons") > 0)
@@ -71,7 +71,7 @@ def short_responses(responses: DataFrame) -> DataFrame:
     """Requests whose final usable response returned fewer persons than asked for."""
     parsed = env.parse_responses(responses)
     meta = parsed.select("run_id", "batch_no", "attempt", "requested_quantity", "usable",
-                         F.coalesce(F.size(env.data_array(parsed)), F.lit(0)).alias("received"))
+                         env.array_length(env.data_array(parsed)).alias("received"))
     latest = F.max_by(F.struct("requested_quantity", "usable", "received"), F.col("attempt"))
     finals = meta.groupBy("run_id", "batch_no").agg(latest.alias("f")).select("run_id", "batch_no", "f.*")
     return finals.where(F.col("usable") & (F.col("received") < F.col("requested_quantity"))).select(
