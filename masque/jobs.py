@@ -252,6 +252,11 @@ def run_summary(spark: SparkSession, tables: str) -> DataFrame:
     return runs.run_summary(read_table(spark, tables, "fetch_runs"), _responses(spark, tables))
 
 
+def run_quality_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Per scheduled run: received, rejected and stored records and invalid-value counts."""
+    return runs.run_quality(read_table(spark, tables, "fetch_runs"), _responses(spark, tables))
+
+
 def _settings(spark: SparkSession, name: str) -> runs.RunSettings:
     base = storage.fresh_dir(spark, name)
     return runs.RunSettings(table_path=f"{base}/persons", report_path=f"{base}/reports/report.json",

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from masque.operators import envelopes as env
 from masque.plans import report, storage, views
-from masque.schemas import persons_schema
+from masque.schemas import INVALID_EMAIL, UNKNOWN_AGE, persons_schema
 from masque.sources.requests import plan_requests
 
 ATTEMPT_KEYS = ["run_id", "batch_no"]
@@ -194,3 +194,42 @@ def ingest_typed(spark: SparkSession, anonymized: DataFrame, settings: RunSettin
     views.register_views(spark, settings.database, settings.table_path)
     write_report_from_cube(spark, report_counts(spark, settings.table_path), settings.report_path)
     return appended
+
+
+def run_quality(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per run, in schedule order: outcome and data quality of the records its final attempts returned.
+
+    Columns: ``run_id, scheduled_at, status, received, rejected, stored,
+    invalid_emails, invalid_birthdays, null_coordinates, rejected_percent``.
+    Counts cover the usable final attempts, so a failed run still shows what
+    its good batches contained; ``stored`` is 0 for failed runs.  Records are
+    checked where they are unpacked; only per-run counts are shuffled.
+    """
+    parsed = env.parse_responses(responses)
+    per_response = env.records_per_response(parsed).select(
+        "response_id", "run_id", "batch_no", "attempt", "usable", "received", "kept")
+    finals = final_attempts(per_response).select("response_id")
+    records = env.unpack_records(parsed, meta=["response_id", "run_id"]).join(finals, "response_id", "left_semi")
+    checked = env.checked_records(records, keep=["response_id", "run_id", "pos"])
+    kept = F.col("reason").isNull()
+    null_coordinate = (F.col("_v_latitude").isNotNull() & F.is_variant_null(F.col("_v_latitude"))) | (
+        F.col("_v_longitude").isNotNull() & F.is_variant_null(F.col("_v_longitude")))
+    per_run = checked.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("received"),
+        F.count_if(~kept).alias("rejected"),
+        F.count_if(kept & (env.resolved_email() == F.lit(INVALID_EMAIL))).alias("invalid_emails"),
+        F.count_if(kept & (env.resolved_birthday() == F.lit(UNKNOWN_AGE))).alias("invalid_birthdays"),
+        F.count_if(kept & null_coordinate).alias("null_coordinates"))
+    outcomes = run_outcomes(runs, per_response).select("run_id", "status", "stored_records")
+    base = runs.select("run_id", "scheduled_at").join(outcomes, "run_id", "left").join(per_run, "run_id", "left")
+    zero = F.lit(0).cast("long")
+    return base.select(
+        "run_id", "scheduled_at", "status",
+        F.coalesce(F.col("received"), zero).alias("received"),
+        F.coalesce(F.col("rejected"), zero).alias("rejected"),
+        F.coalesce(F.col("stored_records"), zero).alias("stored"),
+        F.coalesce(F.col("invalid_emails"), zero).alias("invalid_emails"),
+        F.coalesce(F.col("invalid_birthdays"), zero).alias("invalid_birthdays"),
+        F.coalesce(F.col("null_coordinates"), zero).alias("null_coordinates"),
+        F.round(F.try_divide(F.col("rejected") * F.lit(100.0), F.col("received")), 2).alias("rejected_percent"),
+    )

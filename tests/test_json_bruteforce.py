@@ -234,3 +234,34 @@ def test_run_summary(spark, folders):
             else:
                 want = ("failed", None, None, None, None)
             assert got[run["run_id"]] == want
+
+
+def test_run_quality_trend(spark, folders):
+    for folder in folders:
+        rows = _responses(folder)
+        finals = {}
+        for row in rows:
+            key = (row["run_id"], row["batch_no"])
+            if key not in finals or row["attempt"] > finals[key]["attempt"]:
+                finals[key] = row
+        per_run = {}
+        for row in finals.values():
+            if not _usable(row):
+                continue
+            data = _envelope(row).get("data")
+            for rec in data if isinstance(data, list) else []:
+                c = per_run.setdefault(row["run_id"], [0, 0, 0, 0])
+                c[0] += 1
+                if _reason(rec) is not None:
+                    c[1] += 1
+                    continue
+                e, b = _lookup(rec, "email"), _lookup(rec, "birthday")
+                c[2] += e is not MISSING and _email(e) == "****@****"
+                c[3] += b is not MISSING and _band(b) == "[unknown]"
+        got = {r.run_id: r for r in jobs.run_quality_trend(spark, folder).collect()}
+        summary = {r.run_id: r for r in jobs.run_summary(spark, folder).collect()}
+        for run_id, r in got.items():
+            want = per_run.get(run_id, [0, 0, 0, 0])
+            assert (r.received, r.rejected, r.invalid_emails, r.invalid_birthdays) == tuple(want)
+            assert r.status == summary[run_id].status
+            assert r.stored == (summary[run_id].stored_records or 0)
