@@ -139,6 +139,11 @@ def share_within_group(spark: SparkSession, tables: str) -> DataFrame:
     return stats.country_age_share(_persons(spark, tables))
 
 
+def provider_age_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Users per (mail domain, age band) with each band's share within its domain."""
+    return stats.provider_age_share(_persons(spark, tables))
+
+
 def germany_gmail_percentage(spark: SparkSession, tables: str) -> DataFrame:
     return stats.country_provider_percentage(_persons(spark, tables), COUNTRY, PROVIDER)
 

@@ -96,6 +96,12 @@ def country_age_share(persons: DataFrame) -> DataFrame:
     return share_within(persons, ["country", "birthday"], "country", {"birthday": "age_group"})
 
 
+def provider_age_share(persons: DataFrame) -> DataFrame:
+    """Users per (domain, age band) with the band's share within its domain (NULL for a NULL domain)."""
+    return share_within(persons, ["email", "birthday"], "email", {"email": "email_provider", "birthday": "age_group"},
+                        name="provider_percentage")
+
+
 def country_provider_percentage(persons: DataFrame, country: str = DEFAULT_COUNTRY,
                                 provider: str = DEFAULT_PROVIDER) -> DataFrame:
     """One row: the provider's share of the country's users; 0.0 when none."""

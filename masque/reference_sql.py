@@ -282,3 +282,10 @@ FROM (SELECT k, CASE WHEN k = 1 THEN '1' WHEN k = 2 THEN '2' WHEN k <= 4 THEN '3
       FROM (SELECT COUNT(*) AS k FROM anon_persons GROUP BY gender, country, city, birthday))
 GROUP BY group_size
 """
+
+PROVIDER_AGE_MATRIX_SQL = """
+SELECT email AS email_provider, birthday AS age_group, COUNT(*) AS user_count,
+       CASE WHEN email IS NOT NULL THEN
+         ROUND(COUNT(*) * 100.0::DOUBLE / SUM(COUNT(*)) OVER (PARTITION BY email), 2) END AS provider_percentage
+FROM anon_persons GROUP BY email, birthday
+"""
