@@ -199,7 +199,7 @@ def pii_leak_check(spark: SparkSession, tables: str) -> DataFrame:
 # --- recorded REST responses ------------------------------------------------------
 
 def _responses(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "api_responses")
+    return env.spread_responses(read_table(spark, tables, "api_responses"))
 
 
 def _api_records(spark: SparkSession, tables: str) -> DataFrame:

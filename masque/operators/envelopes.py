@@ -78,6 +78,20 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             .withColumn("message", F.when(F.col("kind") == "api", F.concat(F.lit("API error: "), api_message))))
 
 
+def spread_responses(responses: DataFrame) -> DataFrame:
+    """Spread a response table that arrives in fewer partitions than the cluster has cores.
+
+    Each body holds up to 1,000 records, so a few row groups of bodies would
+    otherwise be parsed by a few tasks.  Large inputs, already split into at
+    least ``defaultParallelism`` partitions, are returned unchanged, with no
+    extra shuffle.
+    """
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= cores:
+        return responses
+    return responses.repartition(cores, "response_id")
+
+
 def envelope_errors(responses: DataFrame) -> DataFrame:
     """One row per unusable response with its error kind and message."""
     parsed = parse_responses(responses)
@@ -339,6 +353,7 @@ def records_per_response(parsed: DataFrame) -> DataFrame:
     """
     data = data_array(parsed)
     received = array_length(data)
-    kept = array_length(F.filter(data, lambda r: reject_reason(r).isNull()))
+    # Test the input array for NULL, so the per-element rule is evaluated once.
+    kept = F.when(data.isNotNull(), F.size(F.filter(data, lambda r: reject_reason(r).isNull()))).otherwise(0)
     return parsed.withColumn("received", F.when(F.col("usable"), received).cast("long")) \
                  .withColumn("kept", F.when(F.col("usable"), kept).cast("long"))
