@@ -170,14 +170,16 @@ def reject_reason(rec: Column, fields: Sequence[str] = PERSON_COLUMNS) -> Column
 TYPED_FIELDS = PASS_THROUGH_FIELDS + ["email", "birthday", "latitude", "longitude"]
 
 
-def resolve_fields(records: DataFrame, keep: Sequence[str] = ("response_id", "pos")) -> DataFrame:
+def resolve_fields(records: DataFrame, keep: Sequence[str] = ("response_id", "pos"),
+                   locations: bool = False) -> DataFrame:
     """Resolve every persons field of each record once, as its own columns.
 
     Adds ``_obj`` (the record is an object), ``_addr_type`` (variant type of
-    an ``address`` that is present but not an object), and per field ``f``:
-    ``_top_f`` (the key is at top level), ``_v_f`` (the resolved variant
-    value, NULL when absent) and, for fields with typed rules, ``_t_f`` (its
-    variant type, NULL for JSON null or absent).  Later rules read these
+    an ``address`` that is present but not an object), ``_needs_address``
+    (some field is not a top-level key), and per field ``f``: ``_v_f`` (the
+    resolved variant value, NULL when absent), with ``locations`` also
+    ``_top_f`` (the key is at top level), and for fields with typed rules
+    ``_t_f`` (its variant type, NULL for JSON null or absent).  Later rules read these
     columns instead of looking values up again.
     """
     rec = F.col("record")
@@ -185,9 +187,14 @@ def resolve_fields(records: DataFrame, keep: Sequence[str] = ("response_id", "po
     cols = [F.col(k) for k in keep]
     cols.append(_is_object(rec).alias("_obj"))
     cols.append(F.when(address.isNotNull() & ~_is_object(address), _scalar_type(address)).alias("_addr_type"))
+    needs_address = F.lit(False)
     for f in PERSON_COLUMNS:
-        cols.append(top_value(rec, f).isNotNull().alias(f"_top_{f}"))
+        if locations:
+            cols.append(top_value(rec, f).isNotNull().alias(f"_top_{f}"))
+        needs_address = needs_address | top_value(rec, f).isNull()
         cols.append(field_value(rec, f).alias(f"_v_{f}"))
+    # Carrying one flag instead of 17 keeps the rows between operators narrow.
+    cols.append(needs_address.alias("_needs_address"))
     resolved = records.select(*cols)
     types = [F.when(F.col(f"_v_{f}").isNotNull() & ~F.is_variant_null(F.col(f"_v_{f}")),
                     _scalar_type(F.col(f"_v_{f}"))).alias(f"_t_{f}") for f in TYPED_FIELDS]
@@ -198,9 +205,7 @@ def resolved_reason() -> Column:
     """The rejection reason from resolved columns (see ``reject_reason``)."""
     addr_type = F.col("_addr_type")
     address_unusable = addr_type.isNotNull() & ~addr_type.startswith("ARRAY") & (addr_type != F.lit("STRING"))
-    needs_address = F.lit(False)
-    for f in PERSON_COLUMNS:
-        needs_address = needs_address | ~F.col(f"_top_{f}")
+    needs_address = F.col("_needs_address")
     bad_coordinate = F.lit(False)
     for f in ("latitude", "longitude"):
         t = F.col(f"_t_{f}")
@@ -310,7 +315,7 @@ def mask_identifiers(records: DataFrame) -> DataFrame:
 
 def flatten_fields(records: DataFrame) -> DataFrame:
     """One row per object record and persons field: where it was found and its JSON text."""
-    objs = resolve_fields(records).where(F.col("_obj"))
+    objs = resolve_fields(records, locations=True).where(F.col("_obj"))
     entries = F.array(*[
         F.struct(F.lit(f).alias("field"),
                  F.when(F.col(f"_top_{f}"), F.lit("top"))
