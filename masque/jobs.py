@@ -26,6 +26,7 @@ from masque.operators import envelopes as env
 from masque.operators import quality, stats
 from masque.plans import report, runs, storage, views
 from masque.schemas import KM_PER_DEGREE
+from masque.shared import fresh_dir
 from masque.sources.requests import plan_requests
 from masque.streaming import landing
 from masque.sources.tables import read_table, table_path
@@ -187,7 +188,7 @@ def full_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def report_json_sink(spark: SparkSession, tables: str) -> DataFrame:
     """Write the report as one indented JSON file and return the text read back from it."""
-    path = storage.fresh_dir(spark, "report") + "/report.json"
+    path = fresh_dir(spark, "report") + "/report.json"
     runs.write_report(spark, _persons(spark, tables), path, country=COUNTRY, provider=PROVIDER)
     return storage.read_text(spark, path).select(F.col("value").alias("report"))
 
@@ -263,7 +264,7 @@ def run_quality_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _settings(spark: SparkSession, name: str) -> runs.RunSettings:
-    base = storage.fresh_dir(spark, name)
+    base = fresh_dir(spark, name)
     return runs.RunSettings(table_path=f"{base}/persons", report_path=f"{base}/reports/report.json",
                             database="masque_" + base.rsplit("-", 1)[-1], as_of=AS_OF, seed=SEED,
                             radius_km=RADIUS_KM)
@@ -290,7 +291,7 @@ def ingest_person_files(spark: SparkSession, tables: str) -> DataFrame:
 def create_table(spark: SparkSession, tables: str) -> DataFrame:
     """Create the empty persons table from the catalog and describe the columns read back."""
     schema = cat.catalog_schema(read_table(spark, tables, "field_catalog"), "persons")
-    path = storage.fresh_dir(spark, "create") + "/persons"
+    path = fresh_dir(spark, "create") + "/persons"
     storage.create_table(spark, path, schema)
     stored = spark.read.parquet(path).schema
     return spark.createDataFrame(cat.describe_schema(stored), cat.DESCRIBE_SCHEMA)
@@ -298,7 +299,7 @@ def create_table(spark: SparkSession, tables: str) -> DataFrame:
 
 def append_table(spark: SparkSession, tables: str) -> DataFrame:
     """Append all anonymized landed records to a copy of the stored persons table; report the counts."""
-    path = storage.fresh_dir(spark, "append") + "/persons"
+    path = fresh_dir(spark, "append") + "/persons"
     storage.create_table(spark, path)
     storage.append(_persons(spark, tables), path)
     new_rows = anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=SEED, radius_km=RADIUS_KM)
@@ -309,14 +310,14 @@ def append_table(spark: SparkSession, tables: str) -> DataFrame:
 
 def parquet_export(spark: SparkSession, tables: str) -> DataFrame:
     """Export the stored persons table as a Parquet folder and read it back."""
-    out = storage.fresh_dir(spark, "export") + "/persons"
+    out = fresh_dir(spark, "export") + "/persons"
     storage.export_table(spark, table_path(tables, "anon_persons"), out)
     return storage.read_persons(spark, out)
 
 
 def parquet_import(spark: SparkSession, tables: str) -> DataFrame:
     """Import the stored persons file into a table holding the anonymized landed records."""
-    path = storage.fresh_dir(spark, "import") + "/persons"
+    path = fresh_dir(spark, "import") + "/persons"
     storage.create_table(spark, path)
     storage.append(anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=SEED, radius_km=RADIUS_KM),
                    path)
@@ -378,7 +379,7 @@ def landing_file_once(spark: SparkSession, tables: str) -> DataFrame:
 
 def _landing_settings(spark: SparkSession, tables: str, name: str, **extra) -> landing.LandingSettings:
     """A landing ingest over the landed records table, with its own sink and checkpoint."""
-    base = storage.fresh_dir(spark, name)
+    base = fresh_dir(spark, name)
     source = table_path(tables, "person_records")
     return landing.LandingSettings(
         landing_path=tables, file_pattern=source.rsplit("/", 1)[-1], sink_path=f"{base}/sink",
@@ -402,7 +403,7 @@ def stream_field_issue_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Stream landed records into the persons table (starting as the stored persons); final report."""
-    base = storage.fresh_dir(spark, "refresh")
+    base = fresh_dir(spark, "refresh")
     settings = _landing_settings(spark, tables, "refresh", report_path=f"{base}/report.json",
                                  base_table=table_path(tables, "anon_persons"),
                                  report_params={"country": COUNTRY, "provider": PROVIDER})

@@ -2,10 +2,11 @@
 
 ``number_rows`` range-partitions by the sort keys, sorts each partition and
 tags each row with ``monotonically_increasing_id`` (partition index in the
-upper bits, row index within the partition in the lower 33 bits).  One row
-per partition of counts gives each partition's offset; that table is
-bounded by the number of partitions, so broadcasting it is safe.  The rows
-themselves never leave their partition.
+upper bits, row index within the partition in the lower 33 bits).  The tagged
+rows are settled in the shared folder: rows and offsets must come from one and
+the same partitioning, and Spark may cut a second range shuffle at other
+points.  One row per partition of counts gives each partition's offset; that
+table is bounded by the number of partitions, so broadcasting it is safe.
 
 ``first_rows`` keeps the first ``n`` rows of an order; Spark plans the
 filtered ``row_number`` as a per-partition group limit before the final
@@ -19,13 +20,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from masque.shared import settled
+
 _LOCAL_BITS = 33
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` (which should be total)."""
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_row_tag", F.monotonically_increasing_id())
+    tagged = settled(ranged.withColumn("_row_tag", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_row_tag"), _LOCAL_BITS))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

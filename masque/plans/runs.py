@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from masque.operators import envelopes as env
 from masque.plans import report, storage, views
 from masque.schemas import INVALID_EMAIL, UNKNOWN_AGE, persons_schema
+from masque.shared import fresh_dir
 from masque.sources.requests import plan_requests
 
 ATTEMPT_KEYS = ["run_id", "batch_no"]
@@ -120,7 +121,7 @@ def ingest_responses(spark: SparkSession, runs: DataFrame, responses: DataFrame,
     """
     if storage.create_table(spark, settings.table_path) and base is not None:
         storage.append(base, settings.table_path)
-    staged = stage_records(spark, responses, storage.fresh_dir(spark, "staging"), settings)
+    staged = stage_records(spark, responses, fresh_dir(spark, "staging"), settings)
     per_response = staged.groupBy("response_id", "run_id", "batch_no", "attempt", "usable").agg(
         F.count("pos").alias("received"),
         F.count_if(F.col("pos").isNotNull() & F.col("reason").isNull()).alias("kept"))
