@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 import os
-import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from masque.llm import bpe, licences, mixing, neighbours, quality, simhash, surr
 from masque.llm.common import word_count
 from masque.llm.licences import Template
 from masque.llm.url_filter import Rule
+from masque.shared import session_secret
 from masque.sources.tables import read_table
 
 MIX_SEED = "mix-1"
@@ -31,16 +31,6 @@ LICENCE_PHRASES = (Template("cc-by", "cc by"), Template("gpl", "general public l
                    Template("reserved", "all rights reserved"))
 
 
-def surrogate_key(spark: SparkSession) -> str:
-    """The secret behind surrogates: the session's ``spark.masque.surrogateKey``.
-
-    Where it is unset, a random one is set for the rest of the session.
-    """
-    if not spark.conf.get("spark.masque.surrogateKey", None):
-        spark.conf.set("spark.masque.surrogateKey", secrets.token_hex(16))
-    return spark.conf.get("spark.masque.surrogateKey")
-
-
 def vocabulary_path(folder: str | None = None) -> str:
     """The rank file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -48,7 +38,7 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 def private_data_replaced(spark: SparkSession, tables: str) -> DataFrame:
     """All documents, with surrogates in place of personal data."""
-    return surrogates.replace_personal_data(read_table(spark, tables, "documents"), surrogate_key(spark))
+    return surrogates.replace_personal_data(read_table(spark, tables, "documents"), session_secret(spark))
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
