@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from masque.llm import bpe, mixing, simhash, surrogates, toxicity
 from masque.llm.common import if_small, unused, word_count
-from masque.llm.queries import MIX_SEED, surrogate_key, vocabulary_path
-from masque.shared import fresh_dir
+from masque.llm.queries import MIX_SEED, vocabulary_path
+from masque.shared import fresh_dir, session_secret
 from masque.sources.tables import read_table
 
 
@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    replaced = surrogates.replace_personal_data(docs, surrogate_key(spark))
+    replaced = surrogates.replace_personal_data(docs, session_secret(spark))
     return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
