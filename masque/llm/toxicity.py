@@ -33,10 +33,12 @@ from masque.llm.quality import training_rows
 from masque.shared import settled
 
 #: At most so many labelled rows train dictionaries and thresholds, the first in hash order.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 24_000
 DICTIONARY_BYTES = 8192
 WINDOW_WORDS = 8
 TOXIC_FROM = 0.7
+#: A toxic text that is missed counts as much as so many ordinary ones that are blamed.
+TOXIC_WEIGHT = 3.0
 _LETTERS = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -93,13 +95,14 @@ class Distance:
         self._ordinary, self._toxic = _compressor(ordinary).compress, _compressor(toxic + ordinary).compress
 
     def features(self, text: str | None) -> list[float]:
-        """The two largest gains, the share of windows with a clear gain, and the log of the number of windows."""
+        """The largest gains, how many windows gain at least 1 to 8 bytes, as logs and as shares, and the log of
+        the number of windows."""
         words = (text or "").lower().encode("utf-8", "replace").split()
         windows = [b" %b " % b" ".join(words[k: k + WINDOW_WORDS]) for k in range(0, len(words), WINDOW_WORDS)] or [b""]
         gains = np.array([len(self._ordinary(w)) - len(self._toxic(w)) for w in windows])
-        top = np.sort(gains)[-2:]
-        return [float(top[-1]), float(top[0]) if len(gains) > 1 else 0.0, float((gains >= 3).mean()),
-                float(np.log(len(gains)))]
+        top = np.append(np.sort(gains)[::-1][:4], [0] * 4)[:4]
+        reached = np.array([(gains >= least).sum() for least in range(1, 9)])
+        return [*top.tolist(), *np.log1p(reached).tolist(), *(reached / len(gains)).tolist(), float(np.log(len(gains)))]
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Detector | None:
@@ -119,7 +122,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Dete
 
     seen = settled(second.select("label", "text").mapInPandas(measure, "label double, x array<double>")
                    .withColumn("x", array_to_vector("x")))
-    model = LogisticRegression(featuresCol="x", labelCol="label", regParam=1e-4).fit(seen)
+    weighed = seen.withColumn("weight", F.when(F.col("label") == 1, TOXIC_WEIGHT).otherwise(1.0))
+    model = LogisticRegression(featuresCol="x", labelCol="label", weightCol="weight", regParam=1e-3).fit(weighed)
     return Detector(ordinary, toxic, (*model.coefficients.toArray().tolist(), float(model.intercept)))
 
 
