@@ -7,6 +7,7 @@ rows out differently, and a lost executor would have to redo the whole chain.
 
 from __future__ import annotations
 
+import secrets
 import tempfile
 import uuid
 
@@ -40,3 +41,14 @@ def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, without its lineage."""
     work_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def session_secret(spark: SparkSession) -> str:
+    """The secret behind keyed shifts and surrogates: the session's ``spark.masque.secret``.
+
+    Where it is unset, a random one is set for the rest of the session.  Set it yourself, and keep it out of
+    code, when values have to agree from session to session.
+    """
+    if not spark.conf.get("spark.masque.secret", None):
+        spark.conf.set("spark.masque.secret", secrets.token_hex(16))
+    return spark.conf.get("spark.masque.secret")
