@@ -23,10 +23,11 @@ from masque.functions.jitter import bounded_shift, hash_steps, round_half_even
 from masque.operators import anonymize as anon
 from masque.operators import catalog as cat
 from masque.operators import envelopes as env
-from masque.operators import quality, stats
+from masque.operators import quality, release, stats
 from masque.plans import report, runs, storage, views
 from masque.schemas import KM_PER_DEGREE
-from masque.shared import fresh_dir
+from masque.shared import fresh_dir, session_secret
+from masque.sources import rest
 from masque.sources.requests import plan_requests
 from masque.streaming import landing
 from masque.sources.tables import read_table, table_path
@@ -34,7 +35,6 @@ from masque.sources.tables import read_table, table_path
 AS_OF = "2026-07-01"
 PROVIDER = "gmail.example"
 COUNTRY = "Germany"
-SEED = "masque-default-seed"
 RADIUS_KM = 10
 
 
@@ -50,7 +50,7 @@ def _records(spark: SparkSession, tables: str) -> DataFrame:
 
 def anonymize_persons(spark: SparkSession, tables: str) -> DataFrame:
     """Every typed landed record (non-null address) in the persons layout, with its file identity."""
-    return anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=SEED, radius_km=RADIUS_KM)
+    return anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=session_secret(spark), radius_km=RADIUS_KM)
 
 
 def retain_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,8 +85,7 @@ def age_band_values(spark: SparkSession, tables: str) -> DataFrame:
 def coordinate_jitter_values(spark: SparkSession, tables: str) -> DataFrame:
     """Each distinct finite raw coordinate with its hash-step count and both shifted candidates."""
     recs = _records(spark, tables)
-    values = (recs.select(F.col("address.latitude").alias("value"))
-              .unionByName(recs.select(F.col("address.longitude").alias("value")))
+    values = (recs.select(F.explode(F.array("address.latitude", "address.longitude")).alias("value"))
               .where(F.col("value").isNotNull() & ~F.isnan("value"))
               .distinct())
     steps = hash_steps(F.col("value"), RADIUS_KM)
@@ -103,17 +102,16 @@ def bounded_jitter(spark: SparkSession, tables: str) -> DataFrame:
     """Keyed shifts within the 10 km radius, one row per record and axis with a finite value."""
     recs = anon.drop_null_address(_records(spark, tables))
     key = [F.col("source_file"), F.col("row_in_file")]
-    axes = []
-    for axis in ("latitude", "longitude"):
-        value = F.col(f"address.{axis}")
-        axes.append(recs.where(value.isNotNull() & ~F.isnan(value)).select(
-            "source_file", "row_in_file", F.lit(axis).alias("axis"), value.cast("double").alias("value"),
-            bounded_shift(value, axis, SEED, key, RADIUS_KM).alias("shifted")))
-    return axes[0].unionByName(axes[1])
+    values = recs.select(*key, F.explode(F.array(*[
+        F.struct(F.lit(axis).alias("axis"), F.col(f"address.{axis}").cast("double").alias("value"))
+        for axis in ("latitude", "longitude")])).alias("at")).select("source_file", "row_in_file", "at.*")
+    finite = values.where(F.abs("value") < float("inf"))
+    secret = session_secret(spark)
+    shifted = {axis: bounded_shift(F.col("value"), axis, secret, key, RADIUS_KM) for axis in ("latitude", "longitude")}
+    return finite.withColumn("shifted", F.when(F.col("axis") == "latitude", shifted["latitude"]).otherwise(
+        shifted["longitude"]))
 
 
-# --- stored persons table: statistics -------------------------------------------
-
 def email_provider_stats(spark: SparkSession, tables: str) -> DataFrame:
     return stats.email_provider_stats(_persons(spark, tables))
 
@@ -200,7 +198,7 @@ def pii_leak_check(spark: SparkSession, tables: str) -> DataFrame:
 # --- recorded REST responses ------------------------------------------------------
 
 def _responses(spark: SparkSession, tables: str) -> DataFrame:
-    return env.spread_responses(read_table(spark, tables, "api_responses"))
+    return read_table(spark, tables, "api_responses")
 
 
 def _api_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -218,7 +216,7 @@ def envelope_errors(spark: SparkSession, tables: str) -> DataFrame:
 
 def anonymize_json_records(spark: SparkSession, tables: str) -> DataFrame:
     """Kept API records in the persons layout, keyed by (response_id, pos)."""
-    return env.anonymize_records(_api_records(spark, tables), as_of=AS_OF, seed=SEED, radius_km=RADIUS_KM)
+    return env.anonymize_records(_api_records(spark, tables), as_of=AS_OF, seed=session_secret(spark), radius_km=RADIUS_KM)
 
 
 def invalid_record_quarantine(spark: SparkSession, tables: str) -> DataFrame:
@@ -266,7 +264,7 @@ def run_quality_trend(spark: SparkSession, tables: str) -> DataFrame:
 def _settings(spark: SparkSession, name: str) -> runs.RunSettings:
     base = fresh_dir(spark, name)
     return runs.RunSettings(table_path=f"{base}/persons", report_path=f"{base}/reports/report.json",
-                            database="masque_" + base.rsplit("-", 1)[-1], as_of=AS_OF, seed=SEED,
+                            database="masque_" + base.rsplit("-", 1)[-1], as_of=AS_OF, seed=session_secret(spark),
                             radius_km=RADIUS_KM)
 
 
@@ -278,10 +276,38 @@ def run_ingest_and_report(spark: SparkSession, tables: str) -> DataFrame:
     return report.report_from_cube(runs.report_counts(spark, settings.table_path), COUNTRY, PROVIDER)
 
 
+def live_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Every scheduled run in turn, live: its requests, then the table and headline figures after it.
+
+    The recorded responses stand for the source and answer attempt by attempt.
+    """
+    settings = _settings(spark, "live")
+    storage.create_table(spark, settings.table_path)
+    storage.append(_persons(spark, tables), settings.table_path)
+    transport = rest.RecordedTransport(table_path(tables, "api_responses"))
+    rows = []
+    scheduled = read_table(spark, tables, "fetch_runs").orderBy("scheduled_at", "run_id")
+    for position, run in enumerate(scheduled.toLocalIterator(), 1):
+        request = runs.LiveRequest(run["total_persons"], run["gender"], run["birthday_start"], run["retry_attempts"], 0.0,
+                                   run["run_id"])
+        done = runs.live_run(spark, request, transport, settings)
+        figures = {}
+        if done["completed"]:
+            parts = report.report_from_cube(runs.report_counts(spark, settings.table_path), COUNTRY, PROVIDER)
+            figures = {r["section"]: r for r in parts.where(F.col("section").isin(
+                "germany_gmail_percentage", "seniors_with_gmail")).collect()}
+        share, seniors = figures.get("germany_gmail_percentage"), figures.get("seniors_with_gmail")
+        rows.append((position, run["run_id"], "completed" if done["completed"] else "failed", done["requests"],
+                     done["appended"], storage.read_persons(spark, settings.table_path).count(),
+                     share and share["value"], seniors and seniors["user_count"]))
+    return spark.createDataFrame(rows, "position int, run_id bigint, status string, requests int, stored_records bigint, "
+                                       "table_rows bigint, germany_gmail_percentage double, senior_count bigint")
+
+
 def ingest_person_files(spark: SparkSession, tables: str) -> DataFrame:
     """Append every landed typed record (all deliveries) to a table seeded with the stored persons; report."""
     settings = _settings(spark, "file-ingest")
-    new_rows = anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=SEED, radius_km=RADIUS_KM)
+    new_rows = anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=session_secret(spark), radius_km=RADIUS_KM)
     runs.ingest_typed(spark, new_rows, settings, base=_persons(spark, tables))
     return report.report_from_cube(runs.report_counts(spark, settings.table_path), COUNTRY, PROVIDER)
 
@@ -302,7 +328,7 @@ def append_table(spark: SparkSession, tables: str) -> DataFrame:
     path = fresh_dir(spark, "append") + "/persons"
     storage.create_table(spark, path)
     storage.append(_persons(spark, tables), path)
-    new_rows = anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=SEED, radius_km=RADIUS_KM)
+    new_rows = anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=session_secret(spark), radius_km=RADIUS_KM)
     appended = storage.append(new_rows, path)
     total = storage.read_persons(spark, path).count()
     return spark.createDataFrame([(appended, total)], "appended_rows bigint, table_rows bigint")
@@ -319,7 +345,7 @@ def parquet_import(spark: SparkSession, tables: str) -> DataFrame:
     """Import the stored persons file into a table holding the anonymized landed records."""
     path = fresh_dir(spark, "import") + "/persons"
     storage.create_table(spark, path)
-    storage.append(anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=SEED, radius_km=RADIUS_KM),
+    storage.append(anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=session_secret(spark), radius_km=RADIUS_KM),
                    path)
     imported, total = storage.import_parquet(spark, table_path(tables, "anon_persons"), path)
     return spark.createDataFrame([(imported, total)], "imported_rows bigint, table_rows bigint")
@@ -349,11 +375,11 @@ def parameterized_sql(spark: SparkSession, tables: str) -> DataFrame:
     """Caller SQL joining a view with the table, with bound parameters."""
     database = _views_over_persons(spark, tables)
     query = (
-        "SELECT s.country, s.user_count, COUNT(p.email) AS provider_users "
+        "SELECT s.country, s.user_count, COALESCE(p.provider_users, 0) AS provider_users "
         "FROM IDENTIFIER(:db || '.country_stats') s "
-        "LEFT JOIN (SELECT country, email FROM IDENTIFIER(:persons) WHERE email = :provider) p "
-        "ON p.country = s.country "
-        "WHERE s.user_count >= :min_users GROUP BY s.country, s.user_count")
+        "LEFT JOIN (SELECT country, COUNT(*) AS provider_users FROM IDENTIFIER(:persons) WHERE email = :provider "
+        "GROUP BY country) p ON p.country = s.country "
+        "WHERE s.user_count >= :min_users")
     return views.run_sql(spark, query, {"db": database, "persons": f"parquet.`{table_path(tables, 'anon_persons')}`",
                                         "provider": PROVIDER, "min_users": 1})
 
@@ -382,9 +408,8 @@ def _landing_settings(spark: SparkSession, tables: str, name: str, **extra) -> l
     base = fresh_dir(spark, name)
     source = table_path(tables, "person_records")
     return landing.LandingSettings(
-        landing_path=tables, file_pattern=source.rsplit("/", 1)[-1], sink_path=f"{base}/sink",
-        checkpoint_path=f"{base}/checkpoint", schema=spark.read.parquet(source).schema, as_of=AS_OF, seed=SEED,
-        radius_km=RADIUS_KM, **extra)
+        landing_path=source, sink_path=f"{base}/sink", checkpoint_path=f"{base}/checkpoint",
+        schema=spark.read.parquet(source).schema, as_of=AS_OF, seed=session_secret(spark), radius_km=RADIUS_KM, **extra)
 
 
 def stream_anonymize_landing(spark: SparkSession, tables: str) -> DataFrame:
@@ -422,7 +447,7 @@ def custom_policy(spark: SparkSession, tables: str) -> DataFrame:
     without code changes.
     """
     catalog = read_table(spark, tables, "field_catalog")
-    policy = anon.policy_from_catalog(catalog, "persons", anon.person_policy(as_of=AS_OF, seed=SEED))
+    policy = anon.policy_from_catalog(catalog, "persons", anon.person_policy(as_of=AS_OF, seed=session_secret(spark)))
     records = anon.drop_null_address(_records(spark, tables))
     return anon.apply_policy(records, policy, keep=["source_file", "row_in_file"])
 
@@ -434,8 +459,6 @@ def rest_source(spark: SparkSession, tables: str) -> DataFrame:
     of that (run, batch) in attempt order, so retries, backoff and the final
     status follow what was recorded.  Output: one row per attempt made.
     """
-    from masque.sources import rest
-
     plan = plan_requests(read_table(spark, tables, "fetch_runs"))
     transport = rest.RecordedTransport(table_path(tables, "api_responses"))
     fetched = rest.fetch_requests(plan, transport, retry_attempts=3, backoff_factor=0.0)
@@ -447,3 +470,29 @@ def rest_source(spark: SparkSession, tables: str) -> DataFrame:
 def reidentification_risk(spark: SparkSession, tables: str) -> DataFrame:
     """Stored persons per group-size class over gender, country, city and age band."""
     return quality.reidentification_risk(_persons(spark, tables))
+
+
+# --- publishing, monitoring and repair ----------------------------------------------------------
+
+def k_anonymous_release(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored persons released so that every combination of values occurs at least five times."""
+    path = fresh_dir(spark, "release") + "/persons"
+    release.k_anonymous_release(_persons(spark, tables), k=5).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def landing_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's landed persons compared with the stored table."""
+    return release.landing_drift(_records(spark, tables), _persons(spark, tables), AS_OF)
+
+
+def rebuild_persons(spark: SparkSession, tables: str) -> DataFrame:
+    """The persons table rebuilt from landed files and recorded responses, each counted once."""
+    return runs.rebuild_persons(read_table(spark, tables, "fetch_runs"), _responses(spark, tables), _records(spark, tables),
+                                fresh_dir(spark, "rebuilt") + "/persons", AS_OF, session_secret(spark), RADIUS_KM)
+
+
+def source_schema_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """All fields that the source sends, with their types and first and last sighting."""
+    catalog = read_table(spark, tables, "field_catalog").where(F.col("table_name") == "persons")
+    return env.schema_profile(_responses(spark, tables), catalog)

@@ -54,7 +54,8 @@ class Policy:
 
 def person_policy(
     as_of=None,
-    seed: str = "masque",
+    *,
+    seed: str,
     key: Sequence[str] = ("source_file", "row_in_file"),
     radius_km: int = DEFAULT_RADIUS_KM,
     method: str = "hash_steps",
@@ -139,7 +140,8 @@ def drop_null_address(df: DataFrame, nested: str = "address") -> DataFrame:
 def anonymize_persons(
     records: DataFrame,
     as_of=None,
-    seed: str = "masque",
+    *,
+    seed: str,
     key: Sequence[str] = ("source_file", "row_in_file"),
     keep: Sequence[str] = ("source_file", "row_in_file"),
     radius_km: int = DEFAULT_RADIUS_KM,

@@ -47,8 +47,23 @@ RESPONSE_META = ["response_id", "run_id", "batch_no", "attempt", "requested_quan
 
 # --- envelopes ---------------------------------------------------------------
 
-def _envelope(status: Column, body: Column) -> Column:
-    return F.when(status == 200, F.try_parse_json(body))
+def _with_envelope(responses: DataFrame) -> DataFrame:
+    """Add ``envelope``: the body's only JSON object as a variant, null if there is anything else.
+
+    Spark's parser stops after the first value, so the body is parsed as the one element of an array; what
+    follows the object then breaks the array or becomes a second element.  Of a repeated key the last value counts.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    whole = F.col("body").rlike(r"\}\s*$") & F.try_variant_get("envelope", "$[1]", "variant").isNull()
+    # The setting is read as the expression is resolved, in the next line.
+    conf, name = responses.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(name, None)
+    conf.set(name, "true")
+    try:
+        parsed = responses.withColumn("envelope", F.when(F.col("http_status") == 200, wrapped))
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
+    return parsed.withColumn("envelope", F.when(whole, F.try_variant_get("envelope", "$[0]", "variant")))
 
 
 def _is_object(v: Column) -> Column:
@@ -63,8 +78,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     that is not a JSON object (empty, HTML, cut off), ``api`` for an
     envelope whose status is not ``OK``; ``message`` is the API's error text.
     """
-    env = _envelope(F.col("http_status"), F.col("body"))
-    parsed = responses.withColumn("envelope", env)
+    parsed = _with_envelope(responses)
     v = F.col("envelope")
     is_obj = _is_object(v)
     status_ok = F.coalesce(F.try_variant_get(v, "$.status", "string") == F.lit("OK"), F.lit(False))
@@ -78,18 +92,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             .withColumn("message", F.when(F.col("kind") == "api", F.concat(F.lit("API error: "), api_message))))
 
 
-def spread_responses(responses: DataFrame) -> DataFrame:
-    """Spread a response table that arrives in fewer partitions than the cluster has cores.
+def spread_responses(responses: DataFrame, partitions: int) -> DataFrame:
+    """Spread a response table over ``partitions`` tasks.
 
-    Each body holds up to 1,000 records, so a few row groups of bodies would
-    otherwise be parsed by a few tasks.  Large inputs, already split into at
-    least ``defaultParallelism`` partitions, are returned unchanged, with no
-    extra shuffle.
+    Each body holds up to 1,000 records, so a table that arrives as a few row groups would otherwise be parsed
+    by a few tasks.  Large tables come in enough parts already and don't need this.
     """
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= cores:
-        return responses
-    return responses.repartition(cores, "response_id")
+    return responses.repartition(partitions, "response_id")
 
 
 def envelope_errors(responses: DataFrame) -> DataFrame:
@@ -244,7 +253,7 @@ def resolved_birthday(as_of=None) -> Column:
     return F.concat(age_band(_string_value("birthday"), as_of), _present("birthday"))
 
 
-def anonymized_fields(key: Sequence[Column], as_of=None, seed: str = "masque",
+def anonymized_fields(key: Sequence[Column], as_of, seed: str,
                       radius_km: int = DEFAULT_RADIUS_KM, method: str = "hash_steps") -> list[Column]:
     """The 17 persons columns from resolved fields (see ``resolve_fields``)."""
     types = {name: dtype for name, dtype, _, _ in PERSON_FIELDS}
@@ -283,8 +292,8 @@ def checked_records(records: DataFrame, keep: Sequence[str] = ("response_id", "p
     return resolve_fields(records, keep).select("*", resolved_reason().alias("reason"), *numbers)
 
 
-def anonymize_records(records: DataFrame, keep: Sequence[str] = ("response_id", "pos"), as_of=None,
-                      seed: str = "masque", radius_km: int = DEFAULT_RADIUS_KM,
+def anonymize_records(records: DataFrame, keep: Sequence[str] = ("response_id", "pos"), as_of=None, *,
+                      seed: str, radius_km: int = DEFAULT_RADIUS_KM,
                       method: str = "hash_steps") -> DataFrame:
     """Kept records in the persons layout, keyed by ``keep``; rejected ones are skipped."""
     kept = checked_records(records, keep).where(F.col("reason").isNull())
@@ -362,3 +371,28 @@ def records_per_response(parsed: DataFrame) -> DataFrame:
     kept = F.when(data.isNotNull(), F.size(F.filter(data, lambda r: reject_reason(r).isNull()))).otherwise(0)
     return parsed.withColumn("received", F.when(F.col("usable"), received).cast("long")) \
                  .withColumn("kept", F.when(F.col("usable"), kept).cast("long"))
+
+
+def schema_profile(responses: DataFrame, catalogued: DataFrame) -> DataFrame:
+    """Every field that records have, at top level or in their address, with its JSON type and when it was seen.
+
+    ``catalogued`` lists known names in ``field_name``.  No values are shown.
+    """
+    spark = responses.sparkSession
+    records = unpack_records(parse_responses(responses), meta=["requested_at"]).where(_is_object(F.col("record")))
+    top = records.lateralJoin(spark.tvf.variant_explode(F.col("record").outer()))
+    address = F.try_variant_get("record", "$.address", "variant")
+    nested = records.select("requested_at", address.alias("record")).where(_is_object(F.col("record"))).lateralJoin(
+        spark.tvf.variant_explode(F.col("record").outer()))
+    fields = top.select(F.lit("top").alias("location"), "key", "value", "requested_at").unionByName(
+        nested.select(F.lit("address").alias("location"), "key", "value", "requested_at"))
+    kind = F.schema_of_variant("value")
+    json_type = (F.when(kind == "VOID", "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+                 .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+    found = fields.groupBy("location", F.col("key").alias("field"), json_type.alias("json_type")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("requested_at").alias("first_seen_at"),
+        F.max("requested_at").alias("last_seen_at"))
+    known = catalogued.select(F.col("field_name").alias("field"), F.lit(True).alias("catalogued")).distinct()
+    return found.join(known, "field", "left").select(
+        "location", "field", "json_type", "records", "first_seen_at", "last_seen_at",
+        F.coalesce("catalogued", F.lit(False)).alias("catalogued"))

@@ -8,7 +8,9 @@ records skipped (and counted), and the rows appended to the persons table.
 
 The cumulative report is computed from count cubes kept next to the table
 (``<table>_report_counts``): each append adds the cube of its own rows, so
-a run's report does not rescan the whole table.
+a run's report does not rescan the whole table.  Rows that reached the table
+in another way, or a job that died between rows and counts, show as a
+different total; the table is then counted afresh.
 
 Response bodies are parsed once: the job stages the anonymized rows of every
 usable response (never raw values) with their response key, decides which
@@ -19,16 +21,20 @@ lost executor does not force a re-parse of every body.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masque.operators import envelopes as env
+from masque.operators.anonymize import anonymize_persons
+from masque.operators.release import first_deliveries
 from masque.plans import report, storage, views
 from masque.schemas import INVALID_EMAIL, UNKNOWN_AGE, persons_schema
-from masque.shared import fresh_dir
+from masque.shared import fresh_dir, settled
 from masque.sources.requests import plan_requests
+from masque.sources.rest import fetch_requests
 
 ATTEMPT_KEYS = ["run_id", "batch_no"]
 
@@ -92,9 +98,9 @@ class RunSettings:
 
     table_path: str
     report_path: str
+    seed: str
     database: str = "persons_reports"
     as_of: str | None = None
-    seed: str = "masque"
     radius_km: int = 10
 
 
@@ -117,7 +123,7 @@ def ingest_responses(spark: SparkSession, runs: DataFrame, responses: DataFrame,
 
     Creates the table if absent (seeded with ``base`` when given), appends
     the rows of completed runs by column name, replaces the four views and
-    writes the cumulative report.  A failed run appends nothing.
+    writes the cumulative report.  If every run failed, table and report stay as they are.
     """
     if storage.create_table(spark, settings.table_path) and base is not None:
         storage.append(base, settings.table_path)
@@ -125,13 +131,49 @@ def ingest_responses(spark: SparkSession, runs: DataFrame, responses: DataFrame,
     per_response = staged.groupBy("response_id", "run_id", "batch_no", "attempt", "usable").agg(
         F.count("pos").alias("received"),
         F.count_if(F.col("pos").isNotNull() & F.col("reason").isNull()).alias("kept"))
+    if run_outcomes(runs, per_response).where(F.col("status") == "completed").isEmpty():
+        return {"completed": False, "appended": 0, "view_errors": {}, "per_response": per_response}
     accepted = accepted_responses(runs, per_response)
     new_rows = (staged.where(F.col("pos").isNotNull() & F.col("reason").isNull())
                 .join(accepted, "response_id", "left_semi"))
-    appended = append_with_counts(spark, new_rows, settings.table_path)
+    appended, view_errors = store_and_report(spark, new_rows, settings)
+    return {"completed": True, "appended": appended, "view_errors": view_errors, "per_response": per_response}
+
+
+def store_and_report(spark: SparkSession, rows: DataFrame, settings: RunSettings) -> tuple[int, dict]:
+    """Append ``rows``, replace the views and the report; rows appended and views that failed."""
+    appended = append_with_counts(spark, rows, settings.table_path)
     view_errors = views.register_views(spark, settings.database, settings.table_path)
     write_report_from_cube(spark, report_counts(spark, settings.table_path), settings.report_path)
-    return {"appended": appended, "view_errors": view_errors, "per_response": per_response}
+    return appended, view_errors
+
+
+@dataclass
+class LiveRequest:
+    """What one live run asks of the source."""
+
+    total_persons: int = 30_000
+    gender: str = ""
+    birthday_start: str = "1900-01-01"
+    retry_attempts: int = 3
+    backoff_factor: float = 0.5
+    run_id: int = 0
+
+
+def live_run(spark: SparkSession, request: LiveRequest, transport, settings: RunSettings,
+             parallelism: int | None = None) -> dict:
+    """One whole run: request persons, anonymize, append, replace views and report.
+
+    The responses are fetched once and written to the shared folder; everything else reads them there.
+    Returns what ``ingest_responses`` returns and ``requests``, the number of planned requests.
+    """
+    run = spark.createDataFrame(
+        [(request.run_id, request.total_persons, request.gender, request.birthday_start, settings.report_path)],
+        "run_id long, total_persons int, gender string, birthday_start string, report_path string")
+    plan = plan_requests(run)
+    path = fresh_dir(spark, "responses")
+    fetch_requests(plan, transport, request.retry_attempts, request.backoff_factor, parallelism).write.parquet(path)
+    return ingest_responses(spark, run, spark.read.parquet(path), settings) | {"requests": plan.count()}
 
 
 def write_report(spark: SparkSession, persons: DataFrame, report_path: str, **params) -> str:
@@ -142,47 +184,52 @@ def write_report(spark: SparkSession, persons: DataFrame, report_path: str, **pa
 def write_report_from_cube(spark: SparkSession, cube: DataFrame, report_path: str, **params) -> str:
     """Write the report computed from a counts cube as one JSON file and return its text."""
     text = report.report_json(report.report_from_cube(cube, **params)).first()["report"]
-    storage.write_text(spark, report_path, text)
+    storage.write_text(spark, report_path, text, replace=True)
     return text
 
 
 # --- report counts kept next to the table ------------------------------------------------
 
 def counts_path(table_path: str) -> str:
-    """Folder of the table's report counts: partial cubes, one per append."""
+    """Folder of the table's report counts: partial cubes, one per append, in a folder for each full count."""
     return table_path.rstrip("/") + "_report_counts"
 
 
-def ensure_report_counts(spark: SparkSession, table_path: str) -> None:
-    """Count the whole table once when it has no report counts yet."""
-    path = counts_path(table_path)
-    if not storage.path_exists(spark, path):
-        report.counts_cube(storage.read_persons(spark, table_path)).write.mode("errorifexists").parquet(path)
+def _current_counts(spark: SparkSession, table_path: str) -> str | None:
+    """The folder that the latest full count began; None before the first."""
+    pointer = counts_path(table_path) + "/current"
+    if not storage.path_exists(spark, pointer):
+        return None
+    return f"{counts_path(table_path)}/{storage.read_text(spark, pointer).first()['value']}"
 
 
 def report_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """The table's report counts, partial cubes added up.
 
-    The ingest jobs append each batch's cube after appending its rows, so a
-    report costs the size of the cubes rather than a scan of the table.  If a
-    job dies between the two appends, or rows are appended by other means,
-    rebuild the counts from the table with ``rebuild_report_counts``.
+    Their total is compared with the table's row count, which Parquet keeps in its footers.  Where they
+    differ, the table is counted afresh into a new folder, which later appends go on with.
     """
-    return report.merge_cubes(spark.read.parquet(counts_path(table_path)))
-
-
-def rebuild_report_counts(spark: SparkSession, table_path: str, new_path: str) -> str:
-    """Count the table afresh into ``new_path`` (swap it in for the old counts folder yourself)."""
-    report.counts_cube(storage.read_persons(spark, table_path)).write.mode("errorifexists").parquet(new_path)
-    return new_path
+    path = _current_counts(spark, table_path)
+    table = storage.read_persons(spark, table_path)
+    counted = spark.read.parquet(path).agg(F.sum("n")).first()[0] or 0 if path else None
+    if counted != table.count():
+        name = uuid.uuid4().hex
+        path = f"{counts_path(table_path)}/{name}"
+        report.counts_cube(table).write.mode("errorifexists").parquet(path)
+        storage.write_text(spark, counts_path(table_path) + "/current", name, replace=True)
+    return report.merge_cubes(spark.read.parquet(path))
 
 
 def append_with_counts(spark: SparkSession, rows: DataFrame, table_path: str) -> int:
     """Append ``rows`` to the table, then their counts cube to the report counts."""
-    ensure_report_counts(spark, table_path)
-    appended = storage.append(rows, table_path)
-    cube = report.counts_cube(storage.conform(rows, persons_schema()))
-    cube.write.mode("append").parquet(counts_path(table_path))
+    rows = storage.conform(rows, persons_schema()).persist()
+    try:
+        appended = storage.append(rows, table_path)
+        path = _current_counts(spark, table_path)
+        if path:
+            report.counts_cube(rows).write.mode("append").parquet(path)
+    finally:
+        rows.unpersist()
     return appended
 
 
@@ -191,10 +238,7 @@ def ingest_typed(spark: SparkSession, anonymized: DataFrame, settings: RunSettin
     """Append anonymized typed records, replace the views and write the report."""
     if storage.create_table(spark, settings.table_path) and base is not None:
         storage.append(base, settings.table_path)
-    appended = append_with_counts(spark, anonymized, settings.table_path)
-    views.register_views(spark, settings.database, settings.table_path)
-    write_report_from_cube(spark, report_counts(spark, settings.table_path), settings.report_path)
-    return appended
+    return store_and_report(spark, anonymized, settings)[0]
 
 
 def run_quality(runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -203,34 +247,48 @@ def run_quality(runs: DataFrame, responses: DataFrame) -> DataFrame:
     Columns: ``run_id, scheduled_at, status, received, rejected, stored,
     invalid_emails, invalid_birthdays, null_coordinates, rejected_percent``.
     Counts cover the usable final attempts, so a failed run still shows what
-    its good batches contained; ``stored`` is 0 for failed runs.  Records are
-    checked where they are unpacked; only per-run counts are shuffled.
+    its good batches contained; ``stored`` is 0 for failed runs.  Bodies are
+    parsed once, into one settled row of counts per response.
     """
-    parsed = env.parse_responses(responses)
-    per_response = env.records_per_response(parsed).select(
-        "response_id", "run_id", "batch_no", "attempt", "usable", "received", "kept")
-    finals = final_attempts(per_response).select("response_id")
-    records = env.unpack_records(parsed, meta=["response_id", "run_id"]).join(finals, "response_id", "left_semi")
-    checked = env.checked_records(records, keep=["response_id", "run_id", "pos"])
-    kept = F.col("reason").isNull()
+    meta = ["response_id", "run_id", "batch_no", "attempt"]
+    records = env.unpack_records(env.parse_responses(responses), meta=meta, outer=True)
+    checked = env.checked_records(records, keep=[*meta, "usable", "pos"])
+    there = F.col("pos").isNotNull()
+    kept = there & F.col("reason").isNull()
     null_coordinate = (F.col("_v_latitude").isNotNull() & F.is_variant_null(F.col("_v_latitude"))) | (
         F.col("_v_longitude").isNotNull() & F.is_variant_null(F.col("_v_longitude")))
-    per_run = checked.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("received"),
-        F.count_if(~kept).alias("rejected"),
-        F.count_if(kept & (env.resolved_email() == F.lit(INVALID_EMAIL))).alias("invalid_emails"),
-        F.count_if(kept & (env.resolved_birthday() == F.lit(UNKNOWN_AGE))).alias("invalid_birthdays"),
-        F.count_if(kept & null_coordinate).alias("null_coordinates"))
-    outcomes = run_outcomes(runs, per_response).select("run_id", "status", "stored_records")
+    counts = {"received": there, "kept": kept, "rejected": there & F.col("reason").isNotNull(),
+              "invalid_emails": kept & (env.resolved_email() == F.lit(INVALID_EMAIL)),
+              "invalid_birthdays": kept & (env.resolved_birthday() == F.lit(UNKNOWN_AGE)),
+              "null_coordinates": kept & null_coordinate}
+    per_response = settled(checked.groupBy(*meta, "usable").agg(*[F.count_if(c).alias(n) for n, c in counts.items()]))
+    shown = [n for n in counts if n != "kept"]
+    per_run = (per_response.where("usable").join(final_attempts(per_response).select("response_id"), "response_id", "left_semi")
+               .groupBy("run_id").agg(*[F.sum(n).alias(n) for n in shown]))
+    outcomes = run_outcomes(runs, per_response).select("run_id", F.col("stored_records").alias("stored"), "status")
     base = runs.select("run_id", "scheduled_at").join(outcomes, "run_id", "left").join(per_run, "run_id", "left")
-    zero = F.lit(0).cast("long")
+    columns = ["received", "rejected", "stored", "invalid_emails", "invalid_birthdays", "null_coordinates"]
     return base.select(
-        "run_id", "scheduled_at", "status",
-        F.coalesce(F.col("received"), zero).alias("received"),
-        F.coalesce(F.col("rejected"), zero).alias("rejected"),
-        F.coalesce(F.col("stored_records"), zero).alias("stored"),
-        F.coalesce(F.col("invalid_emails"), zero).alias("invalid_emails"),
-        F.coalesce(F.col("invalid_birthdays"), zero).alias("invalid_birthdays"),
-        F.coalesce(F.col("null_coordinates"), zero).alias("null_coordinates"),
-        F.round(F.try_divide(F.col("rejected") * F.lit(100.0), F.col("received")), 2).alias("rejected_percent"),
-    )
+        "run_id", "scheduled_at", "status", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in columns],
+        F.round(F.try_divide(F.col("rejected") * F.lit(100.0), F.col("received")), 2).alias("rejected_percent"))
+
+
+def rebuild_persons(runs: DataFrame, responses: DataFrame, records: DataFrame, path: str, as_of, seed: str,
+                    radius_km: int = 10) -> DataFrame:
+    """Write the persons table afresh at ``path`` from all raw input and read it back.
+
+    Each landed row counts once, by its first delivery, and each fetched body once, by the first of the final
+    responses that carry it.  ``source`` and the row's identity there lead the 17 persons columns.
+    """
+    files = anonymize_persons(first_deliveries(records), as_of, seed=seed, radius_km=radius_km)
+    parsed = env.parse_responses(responses)
+    accepted = accepted_responses(runs, env.records_per_response(parsed))
+    final = responses.join(accepted, "response_id", "left_semi")
+    first = final.groupBy(F.sha2("body", 256).alias("digest"), F.length("body").alias("length")).agg(
+        F.min(F.struct("requested_at", "response_id")).alias("first")).select("first.response_id")
+    once = env.unpack_records(env.parse_responses(responses.join(first, "response_id", "left_semi")))
+    fetched = env.anonymize_records(once, as_of=as_of, seed=seed, radius_km=radius_km)
+    rows = files.withColumn("source", F.lit("file")).unionByName(fetched.withColumn("source", F.lit("api")),
+                                                                 allowMissingColumns=True)
+    rows.select("source", "source_file", "row_in_file", "response_id", "pos", *persons_schema().names).write.parquet(path)
+    return runs.sparkSession.read.parquet(path)

@@ -49,9 +49,6 @@ class HttpTransport:
         self.base_url = base_url.rstrip("/")
         self.timeout = timeout
 
-    def prepare(self, requests) -> None:
-        return None
-
     def get(self, request: dict, attempt: int):
         params = {"_quantity": int(request["quantity"])}
         if request.get("gender"):
@@ -70,34 +67,24 @@ class HttpTransport:
 class RecordedTransport:
     """Replays recorded responses: attempt ``n`` of a (run, batch) gets its ``n``-th recorded attempt.
 
-    Each task loads only the recorded rows of the runs in its partition.
+    Only the answers to the request at hand are held.
     """
 
     def __init__(self, path: str):
         self.path = path
-        self._answers: dict = {}
+        self._request, self._answers = None, []
 
-    def prepare(self, requests) -> None:
+    def get(self, request: dict, attempt: int):
         import pyarrow.parquet as pq
 
-        runs = sorted({int(r) for r in requests["run_id"]})
-        if not runs:
-            self._answers = {}
-            return
-        table = pq.read_table(self.path, columns=["run_id", "batch_no", "attempt", "requested_at",
-                                                  "http_status", "body"],
-                              filters=[("run_id", "in", runs)])
-        answers: dict = {}
-        for row in table.sort_by([("run_id", "ascending"), ("batch_no", "ascending"),
-                                  ("attempt", "ascending")]).to_pylist():
-            answers.setdefault((row["run_id"], row["batch_no"]), []).append(row)
-        self._answers = answers
-
-    def get(self, request: dict, attempt: int):
-        recorded = self._answers.get((int(request["run_id"]), int(request["batch_no"])), [])
-        if attempt > len(recorded):
+        key = int(request["run_id"]), int(request["batch_no"])
+        if key != self._request:
+            recorded = pq.read_table(self.path, columns=["attempt", "requested_at", "http_status", "body"],
+                                     filters=[("run_id", "=", key[0]), ("batch_no", "=", key[1])])
+            self._request, self._answers = key, recorded.sort_by("attempt").to_pylist()
+        if attempt > len(self._answers):
             return None
-        row = recorded[attempt - 1]
+        row = self._answers[attempt - 1]
         return row["http_status"], row["body"], row["requested_at"]
 
 
@@ -135,21 +122,18 @@ def fetch_requests(plan: DataFrame, transport, retry_attempts: int = 3, backoff_
     """Fetch every planned request on the executors; one output row per attempt.
 
     ``plan`` has ``run_id, batch_no, quantity, gender, birthday_start``.
-    The plan is spread over ``parallelism`` partitions (the shuffle moves
-    only the small request rows), which bounds concurrent calls.
+    The plan is spread over ``parallelism`` partitions (by default as many as
+    the cluster has cores), which bounds concurrent calls; the shuffle moves
+    only the small request rows.  Each answer is passed on as it arrives.
     """
     import pandas as pd
 
-    if parallelism:
-        plan = plan.repartition(parallelism, "run_id", "batch_no")
+    plan = plan.repartition(parallelism or plan.sparkSession.sparkContext.defaultParallelism, "run_id", "batch_no")
 
     def fetch(batches):
         for pdf in batches:
-            transport.prepare(pdf)
-            rows = []
             for request in pdf.to_dict("records"):
-                rows.extend(fetch_one(transport, request, retry_attempts, backoff_factor))
-            yield pd.DataFrame(rows, columns=FETCH_COLUMNS)
+                yield pd.DataFrame(fetch_one(transport, request, retry_attempts, backoff_factor), columns=FETCH_COLUMNS)
 
     _ship_by_value()
     cols = plan.select("run_id", "batch_no", "quantity", "gender", "birthday_start")
@@ -182,7 +166,6 @@ class PersonsRestReader(DataSourceReader):
         opts = self.options
         if opts.get("recorded_path"):
             transport = RecordedTransport(opts["recorded_path"])
-            transport.prepare({"run_id": [int(opts.get("run_id", "0"))]})
         else:
             transport = HttpTransport(opts["base_url"], float(opts.get("timeout", "30")))
         request = {"run_id": int(opts.get("run_id", "0")), "batch_no": partition.batch_no,

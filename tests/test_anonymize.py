@@ -14,26 +14,27 @@ RECORD_SCHEMA = (
 
 
 def _record(**over):
-    base = dict(id=1, firstname="Gordon", lastname="Miller", email="gordon91@hotmail.com", phone="+1555",
-                birthday="2024-01-12", gender="female",
-                address=dict(id=1, street="1 Main St", streetName="Main St", buildingNumber="1", city="Myrnaland",
-                             zipcode="12345", country="Uganda", country_code="UG", latitude=-59.697831,
-                             longitude=-121.69404),
-                website="http://x.example", image="http://x.example/a.jpg", source_file="f1", row_in_file=0)
+    base = dict(id=41, firstname="Tuuli", lastname="Okafor", email="tuuli.o@post.example", phone="+999 20 11",
+                birthday="1957-11-30", gender="other",
+                address=dict(id=902, street="7 Harbour Steps", streetName="Harbour Steps", buildingNumber="7",
+                             city="Velmora", zipcode="QX-88", country="Chile", country_code="CL", latitude=-33.25,
+                             longitude=-70.5),
+                website="https://tuuli.example", image="https://tuuli.example/me.png", source_file="f1", row_in_file=0)
     base.update(over)
     return base
 
 
 def test_main_record(spark):
     df = spark.createDataFrame([_record(), _record(row_in_file=1), _record(row_in_file=2)], RECORD_SCHEMA)
-    out = anon.anonymize_persons(df, as_of="2025-06-01").collect()
+    out = anon.anonymize_persons(df, as_of="2025-06-01", seed="test").collect()
     assert len(out) == 3
     r = out[0]
     assert out[0].__fields__ == ["source_file", "row_in_file"] + PERSON_COLUMNS
-    assert (r.gender, r.country, r.city, r.country_code) == ("female", "Uganda", "Myrnaland", "UG")
-    assert r.email == "hotmail.com" and r.birthday == "[0-10]"
-    assert any(abs(r.latitude - v) < 1e-4 for v in (-59.427899, -59.967763))
-    assert any(abs(r.longitude - v) < 1e-4 for v in (-121.604063, -121.784017))
+    assert (r.gender, r.country, r.city, r.country_code) == ("other", "Chile", "Velmora", "CL")
+    assert r.email == "post.example" and r.birthday == "[60-70]"
+    for shifted, raw in ((r.latitude, -33.25), (r.longitude, -70.5)):
+        steps = hash(raw) % 10
+        assert any(abs(shifted - (raw + sign * steps * 10 / 111.139)) < 1e-4 for sign in (1, -1))
     for f in ["firstname", "lastname", "phone", "street", "streetName", "buildingNumber", "zipcode", "image",
               "website"]:
         assert getattr(r, f) == "****"
@@ -41,7 +42,7 @@ def test_main_record(spark):
 
 def test_null_address_dropped_and_null_values_masked(spark):
     rows = [_record(), _record(address=None, row_in_file=1), _record(phone=None, row_in_file=2)]
-    out = anon.anonymize_persons(spark.createDataFrame(rows, RECORD_SCHEMA), as_of="2025-06-01").collect()
+    out = anon.anonymize_persons(spark.createDataFrame(rows, RECORD_SCHEMA), as_of="2025-06-01", seed="test").collect()
     assert [r.row_in_file for r in out] == [0, 2]
     assert out[1].phone == "****"
 
@@ -49,27 +50,27 @@ def test_null_address_dropped_and_null_values_masked(spark):
 def test_nan_latitude_is_null_and_types(spark):
     rec = _record()
     rec["address"]["latitude"] = float("nan")
-    out = anon.anonymize_persons(spark.createDataFrame([rec], RECORD_SCHEMA), as_of="2025-06-01")
+    out = anon.anonymize_persons(spark.createDataFrame([rec], RECORD_SCHEMA), as_of="2025-06-01", seed="test")
     assert dict(out.dtypes)["latitude"] == "float"
     assert out.first().latitude is None
 
 
 def test_no_raw_identifier_in_output(spark):
     df = spark.createDataFrame([_record(row_in_file=i) for i in range(20)], RECORD_SCHEMA)
-    text = json.dumps([r.asDict() for r in anon.anonymize_persons(df).collect()], default=str)
-    for raw in ["Gordon", "Miller", "+1555", "1 Main St", "12345", "x.example", "gordon91"]:
+    text = json.dumps([r.asDict() for r in anon.anonymize_persons(df, seed="test").collect()], default=str)
+    for raw in ["Tuuli", "Okafor", "+999", "Harbour Steps", "QX-88", "tuuli"]:
         assert raw not in text
 
 
 def test_missing_column_gives_null(spark):
     df = spark.createDataFrame([_record()], RECORD_SCHEMA).drop("phone")
-    r = anon.anonymize_persons(df).first()
+    r = anon.anonymize_persons(df, seed="test").first()
     assert r.phone is None and r.firstname == "****"
 
 
 def test_plan_has_no_exchange_and_no_python(spark):
     df = spark.createDataFrame([_record()], RECORD_SCHEMA)
-    plan = anon.anonymize_persons(df)._jdf.queryExecution().executedPlan().toString()
+    plan = anon.anonymize_persons(df, seed="test")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
@@ -77,8 +78,8 @@ def test_plan_has_no_exchange_and_no_python(spark):
 def test_partitioning_does_not_change_result(spark):
     rows = [_record(row_in_file=i, email=f"u{i}@d{i % 3}.example") for i in range(50)]
     df = spark.createDataFrame(rows, RECORD_SCHEMA)
-    a = sorted(anon.anonymize_persons(df.coalesce(1)).collect())
-    b = sorted(anon.anonymize_persons(df.repartition(7)).collect())
+    a = sorted(anon.anonymize_persons(df.coalesce(1), seed="test").collect())
+    b = sorted(anon.anonymize_persons(df.repartition(7), seed="test").collect())
     assert a == b
 
 

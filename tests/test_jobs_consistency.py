@@ -8,6 +8,7 @@ from masque import jobs
 from masque.operators import anonymize as anon
 from masque.operators import envelopes as env
 from masque.plans import report, runs
+from masque.shared import session_secret
 from masque.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
@@ -27,19 +28,19 @@ def _report_over(spark, folder, new_rows):
 
 
 def test_ingest_person_files(spark, folder):
-    new = anon.anonymize_persons(read_table(spark, folder, "person_records"), as_of=jobs.AS_OF)
+    new = anon.anonymize_persons(read_table(spark, folder, "person_records"), as_of=jobs.AS_OF, seed="test")
     assert_same_rows(jobs.ingest_person_files(spark, folder).collect(), _report_over(spark, folder, new))
 
 
 def test_incremental_refresh_equals_batch_over_one_row_per_key(spark, folder):
     records = read_table(spark, folder, "person_records").dropDuplicates(["source_file", "row_in_file"])
-    new = anon.anonymize_persons(records, as_of=jobs.AS_OF)
+    new = anon.anonymize_persons(records, as_of=jobs.AS_OF, seed="test")
     assert_same_rows(jobs.incremental_refresh(spark, folder).collect(), _report_over(spark, folder, new))
 
 
 def test_stream_rows_equal_batch_rows(spark, folder):
     records = read_table(spark, folder, "person_records").dropDuplicates(["source_file", "row_in_file"])
-    batch = anon.anonymize_persons(records, as_of=jobs.AS_OF, seed=jobs.SEED)
+    batch = anon.anonymize_persons(records, as_of=jobs.AS_OF, seed=session_secret(spark))
     assert_same_rows(jobs.stream_anonymize_landing(spark, folder).collect(), batch.collect())
 
 
@@ -52,7 +53,7 @@ def test_run_ingest_and_report(spark, folder):
               .withColumnRenamed("max(attempt)", "attempt"))
     accepted = responses.join(completed, "run_id", "left_semi").join(finals, ["run_id", "batch_no", "attempt"],
                                                                      "left_semi")
-    new = env.anonymize_records(env.unpack_records(env.parse_responses(accepted)), as_of=jobs.AS_OF)
+    new = env.anonymize_records(env.unpack_records(env.parse_responses(accepted)), as_of=jobs.AS_OF, seed="test")
     assert_same_rows(jobs.run_ingest_and_report(spark, folder).collect(), _report_over(spark, folder, new))
     stored = summary.where("status = 'completed'").groupBy().sum("stored_records").first()[0]
     assert new.count() == stored
@@ -60,7 +61,7 @@ def test_run_ingest_and_report(spark, folder):
 
 def test_append_and_import_counts(spark, folder):
     n_anon = read_table(spark, folder, "anon_persons").count()
-    n_new = anon.anonymize_persons(read_table(spark, folder, "person_records")).count()
+    n_new = anon.anonymize_persons(read_table(spark, folder, "person_records"), seed="test").count()
     assert tuple(jobs.append_table(spark, folder).first()) == (n_new, n_anon + n_new)
     assert tuple(jobs.parquet_import(spark, folder).first()) == (n_anon, n_anon + n_new)
     assert jobs.create_table(spark, folder).count() == 17

@@ -12,9 +12,6 @@ class Scripted:
         self.answers = answers
         self.calls = []
 
-    def prepare(self, requests):
-        return None
-
     def get(self, request, attempt):
         self.calls.append(attempt)
         if attempt > len(self.answers):

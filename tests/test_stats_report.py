@@ -1,22 +1,25 @@
 import json
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from masque.operators import quality, stats
 from masque.plans import report
 
-# The five stored rows of the persons table used across the tests (made up).
-FIVE = [
-    ("male", "United States", "New York", "US", "gmail.com", "[30-40]", 40.7128, -74.006),
-    ("female", "Germany", "Berlin", "DE", "gmail.com", "[20-30]", 52.52, 13.405),
-    ("male", "Germany", "Munich", "DE", "yahoo.com", "[40-50]", 48.1351, 11.582),
-    ("female", "Japan", "Tokyo", "JP", "gmail.com", "[20-30]", 35.6762, 139.6503),
-    ("male", "United States", "San Francisco", "US", "hotmail.com", "[50-60]", 37.7749, -122.4194),
+# Made-up rows of the persons table, used across the tests.
+ROWS = [
+    ("female", "Portugal", "Porto", "PT", "post.example", "[70-80]", 41.0, -8.5),
+    ("male", "Chile", "Arica", "CL", "brief.example", "[0-10]", -18.5, -70.25),
+    ("female", "Portugal", "Braga", "PT", "post.example", "[20-30]", 41.5, -8.25),
+    ("other", "Kenya", "Nakuru", "KE", "post.example", "[60-70]", -0.25, 36.0),
+    ("other", "Chile", "Talca", "CL", "post.example", "[70-80]", -35.5, -71.75),
+    ("male", "Portugal", "Faro", "PT", "carta.example", "[60-70]", 37.0, -8.0),
 ]
 SCHEMA = ("gender string, country string, city string, country_code string, email string, birthday string, "
           "latitude float, longitude float")
 
 
-def persons(spark, rows=FIVE):
-    from pyspark.sql import functions as F
+def persons(spark, rows=ROWS):
     df = spark.createDataFrame(rows, SCHEMA)
     for c in ["firstname", "lastname", "phone", "street", "streetName", "buildingNumber", "zipcode", "image",
               "website"]:
@@ -27,43 +30,55 @@ def persons(spark, rows=FIVE):
 def test_shares(spark):
     p = persons(spark)
     assert [tuple(r) for r in stats.email_provider_stats(p).collect()] == [
-        (1, "gmail.com", 3, 60.0), (2, "hotmail.com", 1, 20.0), (3, "yahoo.com", 1, 20.0)]
+        (1, "post.example", 4, 66.67), (2, "brief.example", 1, 16.67), (3, "carta.example", 1, 16.67)]
     assert [tuple(r) for r in stats.country_stats(p).collect()] == [
-        (1, "Germany", 2, 40.0), (2, "United States", 2, 40.0), (3, "Japan", 1, 20.0)]
+        (1, "Portugal", 3, 50.0), (2, "Chile", 2, 33.33), (3, "Kenya", 1, 16.67)]
     assert [tuple(r)[1:3] for r in stats.age_group_stats(p).collect()] == [
-        ("[20-30]", 2), ("[30-40]", 1), ("[40-50]", 1), ("[50-60]", 1)]
-    ebc = [tuple(r) for r in stats.email_by_country(p).collect()]
-    assert ebc == [(1, "Germany", "gmail.com", 1, 50.0), (2, "Germany", "yahoo.com", 1, 50.0),
-                   (3, "Japan", "gmail.com", 1, 100.0), (4, "United States", "gmail.com", 1, 50.0),
-                   (5, "United States", "hotmail.com", 1, 50.0)]
+        ("[0-10]", 1), ("[20-30]", 1), ("[60-70]", 2), ("[70-80]", 2)]
+    by_country = {(r.country, r.email_provider): (r.user_count, r.country_percentage) for r in stats.email_by_country(p).collect()}
+    assert by_country == {
+        ("Chile", "brief.example"): (1, 50.0), ("Chile", "post.example"): (1, 50.0), ("Kenya", "post.example"): (1, 100.0),
+        ("Portugal", "carta.example"): (1, 33.33), ("Portugal", "post.example"): (2, 66.67)}
 
 
 def test_provider_questions(spark):
     p = persons(spark)
-    assert stats.country_provider_percentage(p, "Germany", "gmail.com").first()[0] == 50.0
-    assert stats.country_provider_percentage(p, "Nowhere", "gmail.com").first()[0] == 0.0
-    assert stats.seniors_with_provider(p, 60, "gmail.com").first()[0] == 0
-    assert stats.seniors_with_provider(p, 20, "gmail.com").first()[0] == 3
-    assert stats.seniors_with_provider(p, 25, "gmail.com").first()[0] == 0
-    top = sorted(tuple(r) for r in stats.top_provider_countries(p, 3, "gmail.com").collect())
-    assert top == [(1, "Germany", 1), (1, "Japan", 1), (1, "United States", 1)]
-    assert [tuple(r) for r in stats.distinct_values(p).collect()] == [
-        (1, "Germany"), (2, "Japan"), (3, "United States")]
-    assert stats.filter_persons(p, "Germany", ["gmail.com", "yahoo.com"]).count() == 2
+    assert stats.country_provider_percentage(p, "Portugal", "post.example").first()[0] == 66.67
+    assert stats.country_provider_percentage(p, "Atlantis", "post.example").first()[0] == 0.0
+    assert stats.seniors_with_provider(p, 60, "post.example").first()[0] == 3
+    assert stats.seniors_with_provider(p, 20, "post.example").first()[0] == 2  # five bands: up to [60-70]
+    assert stats.seniors_with_provider(p, 65, "post.example").first()[0] == 0
+    top = sorted(tuple(r) for r in stats.top_provider_countries(p, 2, "post.example").collect())
+    assert top == [(1, "Portugal", 2), (2, "Chile", 1), (2, "Kenya", 1)]
+    assert [tuple(r) for r in stats.distinct_values(p).collect()] == [(1, "Chile"), (2, "Kenya"), (3, "Portugal")]
+    assert stats.filter_persons(p, "Portugal", ["carta.example", "brief.example"]).count() == 1
 
 
 def test_ties_nulls_and_open_bands(spark):
-    rows = FIVE + [("x", None, None, None, "gmail.com", "[110-120]", None, None),
-                   ("x", None, None, None, "gmail.com", "[unknown]", None, None),
-                   ("x", "germany", None, None, "Gmail.com", "[60-70]", None, None)]
+    rows = ROWS + [("x", None, None, None, "post.example", "[110-120]", None, None),
+                   ("x", None, None, None, "post.example", "[unknown]", None, None),
+                   ("x", "chile", None, None, "Post.example", "[60-70]", None, None)]
     p = persons(spark, rows)
-    assert stats.seniors_with_provider(p, 60, "gmail.com", bands=None).first()[0] == 1
-    top = {r.country: r.rank for r in stats.top_provider_countries(p, 1, "gmail.com").collect()}
-    assert top == {None: 1}
-    top = {r.country: r.rank for r in stats.top_provider_countries(p, 2, "gmail.com").collect()}
-    assert top == {None: 1, "Germany": 2, "Japan": 2, "United States": 2}
+    assert stats.seniors_with_provider(p, 60, "post.example", bands=None).first()[0] == 4
+    top = {r.country: r.rank for r in stats.top_provider_countries(p, 1, "post.example").collect()}
+    assert top == {None: 1, "Portugal": 1}
+    top = {r.country: r.rank for r in stats.top_provider_countries(p, 3, "post.example").collect()}
+    assert top == {None: 1, "Portugal": 1, "Chile": 3, "Kenya": 3}
     ebc = {(r.country, r.email_provider): r.country_percentage for r in stats.email_by_country(p).collect()}
-    assert ebc[(None, "gmail.com")] is None and ebc[("germany", "Gmail.com")] == 100.0
+    assert ebc[(None, "post.example")] is None and ebc[("chile", "Post.example")] == 100.0
+
+
+def test_positions_of_many_groups(spark):
+    # More groups than one shuffle partition holds; all columns are written, as a table would be.
+    domains = spark.range(0, 1_600_000).selectExpr("concat(hex(xxhash64(id)), '.example') as email", "'c' as country")
+    domains = domains.unionByName(domains.limit(1000))
+    for numbered in (stats.email_provider_stats(domains), stats.email_by_country(domains)):
+        rows = numbered.select("position", "user_count", "email_provider")
+        before = F.lag(F.struct(-F.col("user_count"), F.col("email_provider"))).over(Window.orderBy("position"))
+        wrong = rows.withColumn("before", before).agg(
+            F.count(F.lit(1)), F.min("position"), F.max("position"), F.count_distinct("position"),
+            F.count_if(F.col("before") >= F.struct(-F.col("user_count"), F.col("email_provider")))).first()
+        assert tuple(wrong) == (1_600_000, 1, 1_600_000, 1_600_000, 0)
 
 
 def test_numbering_is_dense_across_partitions(spark):
@@ -77,22 +92,22 @@ def test_numbering_is_dense_across_partitions(spark):
 
 
 def test_report_long_and_json(spark):
-    long = report.report_long(persons(spark), "Germany", "gmail.com")
+    long = report.report_long(persons(spark), "Portugal", "post.example")
     got = {(r.section, r.position): r for r in long.collect()}
-    assert got[("germany_gmail_percentage", 1)].value == 50.0
-    assert got[("seniors_with_gmail", 1)].user_count == 0
-    assert {got[("top_gmail_countries", i)].label for i in (1, 2, 3)} == {"Germany", "Japan", "United States"}
-    assert got[("email_provider_stats", 1)].label == "gmail.com"
+    assert got[("germany_gmail_percentage", 1)].value == 66.67
+    assert got[("seniors_with_gmail", 1)].user_count == 3
+    assert [got[("top_gmail_countries", i)].label for i in (1, 2, 3)] == ["Portugal", "Chile", "Kenya"]
+    assert got[("email_provider_stats", 1)].label == "post.example"
     doc = json.loads(report.report_json(long).first()["report"])
     assert list(doc) == report.SECTIONS
-    assert doc["top_gmail_countries"][0] == {"rank": 1, "country": "Germany", "user_count": 1}
-    assert doc["email_provider_stats"][0] == {"email_provider": "gmail.com", "user_count": 3, "percentage": 60.0}
-    assert doc["seniors_with_gmail"] == 0
+    assert doc["top_gmail_countries"][0] == {"rank": 1, "country": "Portugal", "user_count": 2}
+    assert doc["email_provider_stats"][0] == {"email_provider": "post.example", "user_count": 4, "percentage": 66.67}
+    assert doc["seniors_with_gmail"] == 3
 
 
 def test_report_on_empty_table(spark):
     empty = persons(spark).limit(0)
-    long = report.report_long(empty, "Germany", "gmail.com").collect()
+    long = report.report_long(empty, "Portugal", "post.example").collect()
     assert sorted((r.section, r.user_count, r.value) for r in long) == [
         ("germany_gmail_percentage", None, 0.0), ("seniors_with_gmail", 0, None)]
     doc = json.loads(report.report_json(report.report_long(empty)).first()["report"])
@@ -101,7 +116,7 @@ def test_report_on_empty_table(spark):
 
 
 def test_report_null_group_written_as_null(spark):
-    rows = [("x", None, None, None, "gmail.com", "[20-30]", None, None)]
+    rows = [("x", None, None, None, "post.example", "[20-30]", None, None)]
     doc = json.loads(report.report_json(report.report_long(persons(spark, rows))).first()["report"])
     assert doc["country_stats"] == [{"country": None, "user_count": 1, "percentage": 100.0}]
 
@@ -119,7 +134,6 @@ def test_pii_leak_check(spark):
             ("x", "c", None, None, "****@****", "[35-45]", None, None),
             ("x", "c", None, None, "d.example", "1990-01-01", None, None)]
     df = persons(spark, rows)
-    from pyspark.sql import functions as F
     df = df.withColumn("phone", F.when(F.col("email") == "d.example", F.lit("+1555")).otherwise(F.col("phone")))
     got = {r.column_name: r.violations for r in quality.pii_leak_check(df).collect()}
     assert len(got) == 11
@@ -127,6 +141,6 @@ def test_pii_leak_check(spark):
 
 
 def test_reidentification_risk(spark):
-    rows = FIVE + [FIVE[1]] * 2
+    rows = ROWS + [ROWS[1]] * 2
     got = [tuple(r) for r in quality.reidentification_risk(persons(spark, rows)).orderBy("position").collect()]
-    assert got == [(1, "1", 4, 4), (3, "3-4", 1, 3)]
+    assert got == [(1, "1", 5, 5), (3, "3-4", 1, 3)]
