@@ -2,11 +2,11 @@
 
 Texts are split into pieces by the tokenizer's pattern, and each piece is
 encoded on its own.  The different pieces of a batch of documents are laid out
-one after another as bytes.  An inverted index leads from each pair of
-neighbouring tokens to all places where it stands.  Merges are then applied in
-rank order to all their places at once, and each changes only the index entries
-of the tokens next to it.  Pieces already known from earlier batches are not
-encoded again.
+one after another as bytes.  An inverted index leads from each merge, a pair of
+neighbouring tokens that the vocabulary joins, to all places where it stands.
+Merges are then applied in rank order to all their places, and each changes
+only the index entries of the tokens next to it.  Pieces already known from
+earlier batches are not encoded again.
 
 Ids equal those of the vocabulary's own library: a piece that is itself a token
 is one id, and no special tokens are recognised.
@@ -18,22 +18,25 @@ that UTF-8 can't carry become ``?``; repeated rows give repeated rows.
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: How texts are split for the vocabularies this module reads.
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+PATTERN = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Encoded pieces that a task keeps; beyond it, the task starts over with none.
-KNOWN_PIECES = 600_000
+#: A worker keeps up to twice so many encoded pieces, those it has met last.
+KNOWN_PIECES = 100_000
+#: So many pieces are laid out together.
+_TOGETHER = 4_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,71 +49,111 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
-        self.bytes = [ranks[bytes([b])] for b in range(256)]
-        self.merges = {}
+        # merges[left][right] is the token that the two make.
+        self.merges: list[dict[int, int]] = [{}] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             for k in range(1, len(token)):
                 left, right = ranks.get(token[:k]), ranks.get(token[k:])
                 if left is not None and right is not None:
-                    self.merges[left << 32 | right] = rank
+                    self.merges[left] = self.merges[left] or {}
+                    self.merges[left][right] = rank
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_merges = np.array([self.merges[a].get(b, -1) for a in self.bytes for b in self.bytes])
         self.known: dict[str, bytes] = {}
-
-    def replay(self, pieces: Iterable[bytes]) -> list[list[int]]:
-        """Ids of each piece: every merge in rank order, at all places its pair stands."""
-        ids, after, before, begins = [], [], [], []
-        for piece in pieces:
-            start = len(ids)
-            begins.append(start)
-            ids.extend(self.bytes[b] for b in piece)
-            after.extend(range(start + 1, len(ids) + 1))
-            before.extend(range(start - 1, len(ids) - 1))
-            after[-1], before[start] = -1, -1
-        merges, places = self.merges, defaultdict(list)
-        for at, follower in enumerate(after):
-            if follower >= 0:
-                pair = ids[at] << 32 | ids[follower]
-                if pair in merges:
-                    places[pair].append(at)
-        waiting = [(merges[pair], pair) for pair in places]
+        self.before: dict[str, bytes] = {}
+
+    def replay(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece, as 32-bit integers in a row: every merge in rank order, wherever it stands."""
+        data = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ends = np.cumsum(lengths + 1) - 1
+        merge_at = np.append(self.byte_merges[data[:-1].astype(np.int64) * 256 + data[1:]], -1)
+        merge_at[ends] = merge_at[ends - 1] = -1
+        ids = self.bytes[data]
+        ids[ends] = -1  # between pieces
+        order = np.argsort(merge_at, kind="stable")[np.count_nonzero(merge_at < 0):]
+        starts = np.flatnonzero(np.diff(merge_at[order], prepend=-1))
+        ranks, order = merge_at[order[starts]].tolist(), order.tolist()
+        places = {r: order[a:b] for r, a, b in zip(ranks, starts.tolist(), [*starts[1:].tolist(), len(order)], strict=True)}
+        self._merge(ids := ids.tolist(), merge_at.tolist(), places)
+        kept = np.array(ids, np.int32)
+        count = np.cumsum(kept >= 0)[ends] * 4
+        flat = kept[kept >= 0].tobytes()
+        return [flat[a:b] for a, b in zip([0, *count.tolist()], count.tolist(), strict=False)]
+
+    def _merge(self, ids: list[int], merge_at: list[int], places: dict[int, list[int]]) -> None:
+        """Apply all merges to ``ids``; a token that has gone into the one before it becomes -1.
+
+        ``merge_at`` has the merge that each token makes with the next one, or -1; ``places`` is its index.
+        """
+        after, before, merges = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1)), self.merges
+        waiting = list(places)
         heapify(waiting)
         while waiting:
-            rank, pair = heappop(waiting)
-            left, right = pair >> 32, pair & 0xFFFFFFFF
-            for at in sorted(places.pop(pair, ())):
-                follower = after[at]
-                if ids[at] != left or follower < 0 or ids[follower] != right:
+            rank = heappop(waiting)
+            for at in sorted(places.pop(rank)):
+                if merge_at[at] != rank:
                     continue  # a merge next to this place has changed it
-                ids[at], ids[follower] = rank, -1
-                after[at] = end = after[follower]
-                if end >= 0:
-                    before[end] = at
-                for first, second in ((before[at], at), (at, end)):
-                    if first >= 0 and second >= 0:
-                        new = ids[first] << 32 | ids[second]
-                        if new in merges:
-                            if new not in places:
-                                heappush(waiting, (merges[new], new))
-                            places[new].append(first)
-        ends = [*begins, len(ids)][1:]
-        return [[i for i in ids[a:b] if i >= 0] for a, b in zip(begins, ends, strict=True)]
+                gone = after[at]
+                end = after[at] = after[gone]
+                before[end] = at
+                ids[at], ids[gone], merge_at[gone] = rank, -1, -1
+                start = before[at]
+                merge_at[at] = new = merges[rank].get(ids[end], -1)
+                if new >= 0:
+                    if new in places:
+                        places[new].append(at)
+                    else:
+                        places[new] = [at]
+                        heappush(waiting, new)
+                if start >= 0 and ids[start] >= 0:
+                    merge_at[start] = new = merges[ids[start]].get(rank, -1)
+                    if new >= 0:
+                        if new in places:
+                            places[new].append(start)
+                        else:
+                            places[new] = [start]
+                            heappush(waiting, new)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, as 32-bit integers in a row."""
         split = [self.split(text or "") for text in texts]
         if len(self.known) > KNOWN_PIECES:
-            self.known = {}
-        new = [p for p in dict.fromkeys(p for pieces in split for p in pieces) if p not in self.known]
-        raw = {p: p.encode("utf-8", "replace") for p in new}
-        for piece, ids in zip(hard := [p for p in new if raw[p] not in self.ranks],
-                              self.replay(raw[p] for p in hard), strict=True):
-            self.known[piece] = np.array(ids, np.int32).tobytes()
-        for piece in new:
-            if raw[piece] in self.ranks:
-                self.known[piece] = np.int32(self.ranks[raw[piece]]).tobytes()
-        known = self.known
+            self.known, self.before = {}, self.known
+        known, hard = self.known, {}
+        for piece in dict.fromkeys(p for pieces in split for p in pieces):
+            if piece in known:
+                continue
+            if piece in self.before:
+                known[piece] = self.before[piece]
+                continue
+            raw = piece.encode("utf-8", "replace")
+            if raw in self.ranks:
+                known[piece] = np.int32(self.ranks[raw]).tobytes()
+            else:
+                hard[piece] = raw
+        names, raws = list(hard), list(hard.values())
+        for k in range(0, len(names), _TOGETHER):
+            known.update(zip(names[k: k + _TOGETHER], self.replay(raws[k: k + _TOGETHER]), strict=True))
         return [b"".join([known[p] for p in pieces]) for pieces in split]
 
 
+#: The encoder of this Python worker, under its vocabulary's name; later tasks of the worker go on with it.
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def _encoder(name: str, ranks: Broadcast) -> Encoder:
+    if name not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[name] = Encoder(ranks.value)
+    return _ENCODERS[name]
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A few documents at a time: their pieces and ids as Python objects take many times their text's memory."""
+    return (batch.slice(k, 250) for k in range(0, batch.num_rows, 250))
+
+
 def _lists(parts: list[bytes], values: pa.Array, width: int, kind: pa.DataType) -> pa.Array:
     ends = np.cumsum([0, *(len(p) // width for p in parts)])
     return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), values).cast(pa.list_(kind))
@@ -119,11 +162,12 @@ def _lists(parts: list[bytes], values: pa.Array, width: int, kind: pa.DataType)
 def encode(docs: DataFrame, ranks: dict[bytes, int], name: str = "ids") -> DataFrame:
     """``doc_id`` and ``name``, the ids of the whole ``text``, of every row of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary, whose size is fixed
+    vocabulary = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = _encoder(vocabulary, shared)
         for batch in batches:
-            for part in (batch.slice(k, 2000) for k in range(0, batch.num_rows, 2000)):
+            for part in _parts(batch):
                 found = encoder.encode(part.column("text").to_pylist())
                 ids = _lists(found, pa.array(np.frombuffer(b"".join(found), np.int32)), 4, pa.int32())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", name])
@@ -139,8 +183,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", name:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in shared.value.items()}
         for batch in batches:
-            texts = [b"".join([tokens[i] for i in row or ()]) for row in batch.column(ids).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, name])
+            for part in _parts(batch):
+                texts = [b"".join([tokens[i] for i in row or ()]) for row in part.column(ids).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, name])
 
     return encoded.mapInArrow(run, fields)
 
