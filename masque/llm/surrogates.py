@@ -5,6 +5,10 @@ by pattern.  Each different value gets one surrogate for the whole corpus, made
 from a keyed hash: letters stay letters of their script and case, digits stay
 digits, punctuation stays, and names fit the gender of the title before them.
 
+All name words after a title count, initials and surname prefixes between them
+included.  Where one of these names stands again in the same text, with or
+without a title, it gets the same surrogate.
+
 A register of all values makes sure that surrogates are distinct.  A value
 whose surrogate another value has taken, or whose surrogate is itself a value
 in the corpus, tries the next one until none is left.  So two persons stay two,
@@ -24,7 +28,13 @@ from masque.shared import settled
 
 _FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Señora|Madame|Signora|госпожа|Госпожа"
 _MALE_TITLES = r"Mr|Herr|Herrn|Señor|Monsieur|Signor|господин|Господин"
-_NAME_WORD = r"\p{Lu}[\p{Ll}\p{M}'’-]+"
+#: Capitals, apostrophes and hyphens may stand inside; a possessive 's isn't part of the name, nor is a further title.
+_NAME_WORD = (rf"(?!(?:{_FEMALE_TITLES}|{_MALE_TITLES})(?!\p{{L}}))(?=\p{{Lu}}['’-]?[\p{{L}}\p{{M}}])"
+              r"\p{Lu}[\p{L}\p{M}]*+(?:['’-](?!s(?!\p{L}))\p{L}[\p{L}\p{M}]*+)*+")
+_DEGREE = r"(?:Dr|Prof)\.?"
+_PREFIX = r"(?:v[ao]n(?: de[mnr]?)?|de(?: l[ao]s?)?|del|della|di|da|dos|du|bin|ibn|ter)"
+_INITIAL = r"\p{Lu}(?:\.-?\p{Lu})*+\.?"
+_BETWEEN = rf"(?:(?:{_DEGREE}|{_PREFIX}|{_INITIAL}) )*+"
 #: Kind -> pattern.  The first kind whose pattern fits a place wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -32,9 +42,11 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": r"(?<![\p{L}\p{N}])\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d(?:[ .-]?\d){5,12}(?!\d)",
     "card": r"(?<![\p{L}\p{N}.+])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:{_FEMALE_TITLES}|{_MALE_TITLES})\.? {_NAME_WORD}(?: {_NAME_WORD})?",
+    "name": rf"(?<!\p{{L}})(?:{_FEMALE_TITLES}|{_MALE_TITLES})\.? {_BETWEEN}{_NAME_WORD}(?: {_BETWEEN}{_NAME_WORD})*+",
 }
 _ANY = "|".join(PATTERNS.values())
+#: Kinds of name words that are looked for again without a title; of a word that is several, the first counts.
+_NAME_KINDS = ("surname", "given-f", "given-m")
 
 #: Letters and digits that stand in for each other.
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -110,15 +122,33 @@ def _parts(found: Column) -> Column:
     for name in reversed([k for k in PATTERNS if k != "name"]):
         kind = F.when(found.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     words = F.split(found, " ")
+    last = F.size(words) - 1
     gender = F.when(words[0].rlike(rf"^(?:{_FEMALE_TITLES})\.?$"), "given-f").otherwise("given-m")
     def one(k: Column, v: Column) -> Column:
         return F.struct(k.alias("kind"), v.alias("value"))
 
     name = F.transform(words, lambda word, n: one(
-        F.when(n == 0, "title").when(n == F.size(words) - 1, "surname").otherwise(gender), word))
+        F.when((n == 0) | word.rlike(rf"^(?:{_DEGREE}|\p{{Ll}}+)$"), "title").when(n == last, "surname")
+        .when(word.rlike(f"^{_INITIAL}$"), "initial").otherwise(gender), word))
     return F.when(kind == "name", name).otherwise(F.array(one(kind, found)))
 
 
+def _again(piece: Column, names: Column, known: Column) -> Column:
+    """``piece`` of a text with surrogates wherever one of ``names`` stands as a whole word."""
+    # The longest first, so that a double name isn't taken for its first half.
+    longest = F.transform(F.array_sort(F.transform(names, lambda n: F.struct((-F.length(n)).alias("size"), n.alias("name")))),
+                          lambda n: n["name"])
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), F.array_join(longest, "|"), F.lit(r")(?![\p{L}\p{M}])"))
+    new = F.transform(F.regexp_extract_all(piece, pattern, F.lit(0)), lambda name: F.coalesce(*[
+        F.element_at(known, F.struct(F.lit(kind).alias("kind"), name.alias("value"))) for kind in _NAME_KINDS]))
+    return _woven(F.split(piece, pattern, -1), new)
+
+
+def _woven(between: Column, new: Column) -> Column:
+    """The pieces of a text with ``new`` put between them."""
+    return F.array_join(F.zip_with(between, F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+
+
 def register(values: DataFrame, key: str) -> DataFrame:
     """One distinct ``surrogate`` for each different ``kind`` and ``value``; none of them is itself a value."""
     values = settled(values.distinct())
@@ -143,20 +173,29 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     ``key`` is the caller's secret: the same key gives the same surrogates while the values stay the same.
     Only texts with personal data are shuffled, to meet their surrogates.
     """
-    one, two, spots, known = unused(docs, "_text_hash", "_text_hash_2", "_found", "_known")
+    one, two, spots, known, names = unused(docs, "_text_hash", "_text_hash_2", "_found", "_known", "_names")
     has = F.coalesce(F.col(text).rlike(_ANY), F.lit(False))
     marked = docs.where(has).withColumns({
         one: F.xxhash64(text), two: F.xxhash64(F.lit(1), text),
         spots: F.transform(F.regexp_extract_all(text, F.lit(f"({_ANY})"), F.lit(1)), _parts)})
     uses = settled(marked.select(F.col(one).alias("one"), F.col(two).alias("two"),
                                  F.explode(F.array_distinct(F.flatten(spots))).alias("part"))
-                   .select("one", "two", "part.*").where(F.col("kind") != "title").distinct())
+                   .select("one", "two", "part.*").where(~F.col("kind").isin("title", "initial")).distinct())
     given = register(uses.select("kind", "value"), key)
     by_text = uses.join(given, ["kind", "value"]).groupBy(F.col("one").alias(one), F.col("two").alias(two)).agg(
         F.map_from_entries(F.collect_list(F.struct(F.struct("kind", "value"), "surrogate"))).alias(known))
-    new = F.transform(spots, lambda found: F.array_join(
-        F.transform(found, lambda part: F.coalesce(F.element_at(F.col(known), part), part["value"])), " "))
+
+    def exchange(part: Column) -> Column:
+        initial = _alike(part["value"], lambda at: F.xxhash64(F.lit(key), part["kind"], part["value"], at))
+        return F.when(part["kind"] == "initial", initial).otherwise(
+            F.coalesce(F.element_at(F.col(known), part), part["value"]))
+
+    new = F.transform(spots, lambda found: F.array_join(F.transform(found, exchange), " "))
     between = F.split(F.col(text), _ANY, -1)
-    whole = F.array_join(F.zip_with(between, F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    changed = marked.join(by_text, [one, two]).withColumn(text, whole).select(*docs.columns)
+    people = F.array_distinct(F.transform(F.filter(
+        F.flatten(spots), lambda part: part["kind"].isin(*_NAME_KINDS)), lambda part: part["value"]))
+    between = F.when(F.size(F.col(names)) > 0, F.transform(between, lambda piece: _again(piece, F.col(names), F.col(known)))
+                     ).otherwise(between)
+    whole = _woven(between, new)
+    changed = marked.join(by_text, [one, two]).withColumn(names, people).withColumn(text, whole).select(*docs.columns)
     return docs.where(~has).unionByName(changed)
