@@ -35,12 +35,17 @@ _DEGREE = r"(?:Dr|Prof)\.?"
 _PREFIX = r"(?:v[ao]n(?: de[mnr]?)?|de(?: l[ao]s?)?|del|della|di|da|dos|du|bin|ibn|ter)"
 _INITIAL = r"\p{Lu}(?:\.-?\p{Lu})*+\.?"
 _BETWEEN = rf"(?:(?:{_DEGREE}|{_PREFIX}|{_INITIAL}) )*+"
+#: Phone numbers without a country's code: an area code in brackets, one after a leading 0 (but no date and no card
+#: number), or three, three and four digits.  Without any area code, a number can't be told from other numbers.
+_NATIONAL = (r"(?<![\p{L}\p{N}])\(\d{2,6}\) ?[/-]? ?\d(?:[ ./-]?\d){4,9}(?!\d)"
+             r"|(?<![\p{L}\p{N}+][.,:/-]|[\p{L}\p{N}+])(?:00?[1-9](?!\d?[./-]\d\d?[./-](?:\d\d)?\d\d(?![ ./-]?\d))"
+             r"(?!(?:[ -]?\d){11})\d{0,4}(?: ?[/-] ?|[ .])?\d(?:[ ./-]?\d){4,10}|[2-9]\d\d[ .-]\d{3}[ .-]\d{4})(?![\p{L}\p{N}])")
 #: Kind -> pattern.  The first kind whose pattern fits a place wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|(?:AKIA|ghp_|xox[bp]-|sk-)[A-Za-z0-9_-]{16,128})(?![\p{L}\p{N}])",
+    "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+(?![\p{L}\p{N}])|(?:AKIA|ghp_|xox[bp]-|sk-)[A-Za-z0-9_-]{16,}+)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "phone": r"(?<![\p{L}\p{N}])\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d(?:[ .-]?\d){5,12}(?!\d)",
+    "phone": rf"(?<![\p{{L}}\p{{N}}])\+\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)[ .-]?)?\d(?:[ .-]?\d){{5,12}}(?!\d)|{_NATIONAL}",
     "card": r"(?<![\p{L}\p{N}.+])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "name": rf"(?<!\p{{L}})(?:{_FEMALE_TITLES}|{_MALE_TITLES})\.? {_BETWEEN}{_NAME_WORD}(?: {_BETWEEN}{_NAME_WORD})*+",
 }
@@ -99,8 +104,9 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     ip = F.concat_ws(".", F.when(attempt < 20, "10").otherwise(octets[3]), *octets[:3])
     # Numbers with the exchange 555 belong to nobody.
     phone = F.when(attempt < 20, F.regexp_replace(alike, r"\d{3}([ .-]?\d{4})$", "555$1")).otherwise(alike)
-    phone = F.concat(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0),
-                     phone.substr(F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)) + 1, F.length(value)))
+    # A country's code stays, as do the zeros before an area code.
+    prefix = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=\D)|\(?0+)", 0)
+    phone = F.concat(prefix, phone.substr(F.length(prefix) + 1, F.length(value)))
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     given, surname = F.lit(None).cast("string"), F.lit(None).cast("string")
     for (gender, letters), names in GIVEN.items():
