@@ -6,6 +6,7 @@ similar directions.  A query first descends in every tree to where its own
 string would stand and compares the vectors around that place, which share the
 longest prefixes with it, however long those are.  Then it ascends in all trees
 together, to one common prefix length, and compares all that share so much.
+The nearest of all that either visit has found are the result.
 
 That length follows from the similarity ``s`` of the neighbours found so far: a
 vector as near as the last of them shares ``n`` bits in one of ``t`` trees with
@@ -166,7 +167,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = TRE
     last = begun.groupBy("query_id").agg(F.min("score").alias("score"), F.count(F.lit(1)).alias("n"))
     level = F.when(F.col("n") <= k, 0).otherwise(_common_level(F.col("score"), trees, recall))
     again = once.join(last.select(F.col("query_id").alias("vec_id"), level.alias("level")), "vec_id")
-    found = _visit(filed, _file(again.select("vec_id", "embedding", "level"), dims, trees, block_bits, seed), k + 1)
+    ascended = _visit(filed, _file(again.select("vec_id", "embedding", "level"), dims, trees, block_bits, seed), k + 1)
+    found = begun.unionByName(ascended).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     others = (asked.select("query_id", "asked_id").join(
         found.select(F.col("query_id").alias("asked_id"), "vec_id", "score"), "asked_id")

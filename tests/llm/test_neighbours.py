@@ -49,3 +49,12 @@ def test_copies_ties_and_vectors_without_direction(spark):
 def test_few_vectors(spark):
     assert collect(spark, [(0, [1.0, 2.0]), (1, [2.0, 1.0])]).keys() == {0}
     assert collect(spark, [(0, [1.0, 2.0])]) == collect(spark, []) == {}
+
+
+def test_neighbours_found_on_the_first_descent_stay(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(110, 24))
+    # The first descent compares all of so few vectors, so nothing may be missing.
+    rows = [(n, (centres[n % 110] + 0.3 * rng.normal(size=24)).astype(np.float32).tolist()) for n in range(660)]
+    found, expected = collect(spark, rows, every=2), brute(rows, 5, 2)
+    assert {q: [j for _, j, _ in near] for q, near in found.items()} == {q: [j for _, j in near] for q, near in expected.items()}
