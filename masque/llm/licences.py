@@ -1,12 +1,12 @@
-"""Finding licence notices with a positional index of their rarest words.
+"""Finding licence notices with a positional index of their words.
 
-The index holds, for each licence template, the positions of its few words with
-the highest inverse document frequency, counted over all documents.  Each
-document looks up its own words there.  A posting and a word's place in the
-document give the place where the template would have to start; places that
-enough of a template's rare words agree on are candidates, and only those are
-compared word by word.  A template counts when enough of its words match and
-its mandatory key phrases stand there in full.
+The index holds the positions of all words of each licence template, those with
+the highest inverse document frequency, counted over all documents, first.  Each
+document looks up the rarest of the words that it really holds, and so many of
+them that a template can't match well enough without one.  A posting and a
+word's place in the document give the place where the template would have to
+start, and only there the two are compared word by word.  A template counts when
+enough of its words match and its mandatory key phrases stand there in full.
 
 A short phrase is a template that must match entirely, so every place where its
 words stand consecutively is found.
@@ -17,6 +17,7 @@ rows give repeated rows; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -56,7 +57,6 @@ NOTICES = (
     Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
              ("mozilla public license", "2 0")),
 )
-ANCHORS = 4
 LEAST_MATCH = 0.6
 
 
@@ -82,30 +82,27 @@ def document_frequencies(docs: DataFrame, vocabulary: set[bytes], text: str = "t
 
 
 class RareWordIndex:
-    """Postings of each template's rarest words: word -> (template, position in it)."""
+    """Postings of each template, the rarest words first: (word, position in it)."""
 
-    def __init__(self, templates: tuple[Template, ...], frequencies: dict[bytes, int], anchors: int = ANCHORS):
+    def __init__(self, templates: tuple[Template, ...], frequencies: dict[bytes, int]):
         self.templates = templates
         self.words = [words(t.text) for t in templates]
         self.keys = [[words(p) for p in t.key_phrases] for t in templates]
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        self.needed = []
-        for n, own in enumerate(self.words):
-            first = {w: own.index(w) for w in reversed(own)}
-            rare = sorted(first, key=lambda w: (frequencies.get(w, 0), w))[: anchors if self.keys[n] else 1]
-            self.needed.append((len(rare) + 1) // 2)
-            for w in rare:
-                self.postings[w].append((n, first[w]))
+        self.vocabulary = {w for own in self.words for w in own}
+        self.postings = [sorted(((w, q) for q, w in enumerate(own)), key=lambda p: (frequencies.get(p[0], 0), p))
+                         for own in self.words]
+        #: Words that a document can't lack, and how many of the template's places have to match.
+        self.mandatory = [{w for key in keys or [own] for w in key} for own, keys in zip(self.words, self.keys, strict=True)]
+        self.needed = [math.ceil(LEAST_MATCH * len(own) - 1e-9) if keys else len(own)
+                       for own, keys in zip(self.words, self.keys, strict=True)]
 
     def matches(self, doc: list[bytes]) -> Iterator[tuple[int, int, float]]:
         """(template, start, share of its words that match) wherever a template stands in ``doc``."""
-        votes: Counter[tuple[int, int]] = Counter()
+        held: dict[bytes, list[int]] = defaultdict(list)
         for at, word in enumerate(doc):
-            if word in self.postings:
-                votes.update((n, at - q) for n, q in self.postings[word])
-        for (n, start), agreeing in votes.items():
-            if agreeing < self.needed[n]:
-                continue
+            if word in self.vocabulary:
+                held[word].append(at)
+        for n, start in self._candidates(held):
             own = self.words[n]
             there = doc[max(0, start): start + len(own)]
             if not self.keys[n]:
@@ -116,6 +113,15 @@ class RareWordIndex:
             if same >= LEAST_MATCH and all(_holds(there, key) for key in self.keys[n]):
                 yield n, max(0, start), same
 
+    def _candidates(self, held: dict[bytes, list[int]]) -> Iterator[tuple[int, int]]:
+        """(template, start) of all places where enough words can match; ``held`` has the places of a document's words."""
+        for n, postings in enumerate(self.postings):
+            if self.mandatory[n] <= held.keys():
+                there = [(w, q) for w, q in postings if w in held]
+                # A match leaves out at most the others, so it has one of these.
+                rarest = there[: max(0, len(there) - self.needed[n] + 1)]
+                yield from ((n, start) for start in {at - q for w, q in rarest for at in held[w]})
+
 
 def _holds(there: list[bytes], phrase: list[bytes]) -> bool:
     return any(there[i: i + len(phrase)] == phrase for i in range(len(there) - len(phrase) + 1))
