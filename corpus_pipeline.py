@@ -24,10 +24,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    Rows are told apart by id and text together: texts without an id, or with one that other texts share,
+    stay unless they are near-duplicates themselves.
+    """
+    one, two = unused(docs, "_row_hash", "_row_hash_2")
+    keyed = docs.withColumns({one: F.xxhash64("doc_id", "text"), two: F.xxhash64(F.lit(1), "doc_id", "text")})
+    rows = keyed.select("doc_id", F.col(one).alias("one"), F.col(two).alias("two"),
+                        simhash.fingerprint_of("text").alias("fingerprint"))
+    first = simhash.first_of_groups(rows, F.struct(F.col("doc_id").isNull(), "doc_id", "one", "two"))
+    kept = first.select(F.col("first.one").alias(one), F.col("first.two").alias(two))
+    return keyed.join(kept, [one, two], "left_semi").dropDuplicates([one, two]).drop(one, two)
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +46,12 @@ def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; some not at all, some up to three times."""
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    # Texts without an id are dealt by their hash; with one place for all, they would be taken or left together.
+    known = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+    sizes = docs.select(known.alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
     source, size, place, copies = unused(docs, "_source", "_size", "_place", "_copies")
     plan = mixing.plan(sizes, MIX_SEED).withColumnRenamed("source", source)
-    placed = docs.withColumns({size: word_count(F.col("text")), place: mixing.place(F.col("doc_id"), MIX_SEED)})
+    placed = docs.withColumns({size: word_count(F.col("text")), place: mixing.place(known, MIX_SEED)})
     taken = placed.join(if_small(plan), F.col("source").eqNullSafe(F.col(source)))
     taken = taken.withColumn(copies, mixing.copies(F.col(size), F.col(place))).where(F.col(copies) > 0)
     return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)

@@ -25,7 +25,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masque.llm.components import components
@@ -159,6 +159,24 @@ def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
+def fingerprint_of(text: str, shingle: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of the column ``text`` as a signed 64-bit integer; never null."""
+
+    @F.pandas_udf("long")
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
+
+    return run(F.col(text))
+
+
+def first_of_groups(rows: DataFrame, order: Column, bits: int = MOST_BITS) -> DataFrame:
+    """``first``, the smallest ``order`` in each group of near-duplicates among ``rows``, which have a ``fingerprint``."""
+    least = settled(rows.select("fingerprint", order.alias("first")).groupBy("fingerprint").agg(F.min("first").alias("first")))
+    linked = components(links(least, bits)).withColumnRenamed("node", "fingerprint")
+    return least.join(linked, "fingerprint", "left").groupBy(
+        F.coalesce("component", "fingerprint").alias("component")).agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, bits: int = MOST_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row of ``docs``.
 
