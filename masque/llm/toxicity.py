@@ -8,8 +8,8 @@ that the dictionaries have not seen.
 
 Labelled texts are marked as a whole, though most of a toxic text is ordinary.
 So the toxic dictionary takes the wording that toxic texts share and ordinary
-ones lack, in ever new surroundings: passages that are merely copied from text
-to text keep their neighbours and stay out.  Its content ends with the ordinary
+ones lack, in different passages: one that is merely copied from text to text
+counts once, however often it stands.  Its content ends with the ordinary
 dictionary's, so that ordinary words cost the same with both.
 
 Edge cases: null and empty texts are one empty window and score low; repeated
@@ -26,7 +26,7 @@ import pandas as pd
 import zstandard
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masque.llm.quality import training_rows
@@ -36,6 +36,8 @@ from masque.shared import settled
 TRAINING_ROWS = 24_000
 DICTIONARY_BYTES = 8192
 WINDOW_WORDS = 8
+#: Uses of a word are copies of one another when so many words up to it, or from it on, are the same.
+PASSAGE_WORDS = 8
 TOXIC_FROM = 0.7
 #: A toxic text that is missed counts as much as so many ordinary ones that are blamed.
 TOXIC_WEIGHT = 3.0
@@ -60,21 +62,33 @@ def _content(words: DataFrame, by: str) -> bytes:
     return b" " + b"".join(word + b" " for word in reversed(chosen))
 
 
+def _passages(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """In how many different ``passages`` of ``texts`` (``w``, their words) each ``word`` of ``wanted`` stands."""
+    def from_place(start: Column) -> Column:
+        # Near an end of the text the passage reaches further the other way, so it's always as long.
+        last = F.greatest(F.size("w") - PASSAGE_WORDS, F.lit(0))
+        return F.xxhash64(F.slice("w", F.least(F.greatest(start, F.lit(0)), last) + 1, F.lit(PASSAGE_WORDS)))
+
+    uses = texts.select("w", F.posexplode("w").alias("at", "word")).join(F.broadcast(wanted), "word")
+    return uses.select("word", from_place(F.col("at") - PASSAGE_WORDS + 1).alias("until"), from_place(F.col("at")).alias("on")
+                       ).groupBy("word").agg(F.least(F.count_distinct("until"), F.count_distinct("on")).alias("passages"))
+
+
 def dictionaries(labelled: DataFrame) -> tuple[bytes, bytes]:
     """Contents of the ordinary and the toxic dictionary from ``doc_id``, ``text`` and ``label`` (1 is toxic)."""
     words = labelled.select("doc_id", "label", F.regexp_extract_all(F.lower("text"), F.lit(_LETTERS), F.lit(0)).alias("w"))
-    uses = words.select("doc_id", "label", F.explode(F.arrays_zip(
-        F.col("w").alias("word"), F.concat(F.array(F.lit("")), "w").alias("after"))).alias("use")).where(
-        F.col("use.word").isNotNull()).select("doc_id", "label", "use.*")
-    # One row per word, its texts of either kind, and how many different words it follows in toxic ones.
-    per_word = settled(uses.groupBy("word").agg(
+    per_word = settled(words.select("doc_id", "label", F.explode("w").alias("word")).groupBy("word").agg(
         F.count_distinct(F.when(F.col("label") == 0, F.col("doc_id"))).alias("ordinary"),
-        F.count_distinct(F.when(F.col("label") == 1, F.col("doc_id"))).alias("toxic"),
-        F.count_distinct(F.when(F.col("label") == 1, F.col("after"))).alias("surroundings")))
+        F.count_distinct(F.when(F.col("label") == 1, F.col("doc_id"))).alias("texts")))
     n = labelled.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")).first()
-    lift = (F.col("toxic") / n["toxic"]) / ((F.col("ordinary") + 0.5) / n["ordinary"])
-    marked = per_word.where((F.col("toxic") >= max(2, n["toxic"] / 200)) & (lift > 20)
-                            & (F.col("surroundings") * 2 >= F.col("toxic")))
+
+    def distinctive(toxic: str) -> Column:
+        lift = (F.col(toxic) / n["toxic"]) / ((F.col("ordinary") + 0.5) / n["ordinary"])
+        return (F.col(toxic) >= max(2, n["toxic"] / 200)) & (lift > 20)
+
+    frequent = per_word.where(distinctive("texts"))
+    passages = _passages(words.where(F.col("label") == 1).select("w"), frequent.select("word"))
+    marked = frequent.join(passages, "word").withColumn("toxic", F.least("texts", "passages")).where(distinctive("toxic"))
     return _content(per_word, "ordinary"), _content(marked, "toxic")
 
 
