@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,18 +63,21 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> np.n
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "x": x})
 
     seen = settled(training_rows(docs, labels, "quality", rows).mapInPandas(
-        vectors, "doc_id long, label double, x array<double>").withColumn("x", array_to_vector("x")))
+        vectors, "doc_id long, label double, x array<double>"))
     for_margin = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4)) == 0
     first, second = seen.where(~for_margin), seen.where(for_margin)
     if min(len(part.select("label").distinct().take(2)) for part in (first, second)) < 2:
         return None
     model = LogisticRegression(featuresCol="x", labelCol="label", regParam=1e-4, maxIter=60,
-                               standardization=False).fit(first)
+                               standardization=False).fit(first.withColumn("x", array_to_vector("x")))
     weights = np.append(model.coefficients.toArray(), model.intercept)
-    margin = vector_to_array("rawPrediction")[1]
-    judged = model.transform(second).withColumn("margin", array_to_vector(F.array(margin)))
-    fitted = LogisticRegression(featuresCol="margin", labelCol="label", predictionCol="by_margin", regParam=1e-3,
-                                rawPredictionCol="margin_raw", probabilityCol="margin_probability").fit(judged)
+
+    @F.pandas_udf("array<double>")
+    def margin(x: pd.Series) -> pd.Series:
+        return pd.Series([[float(row @ weights[:-1] + weights[-1])] for row in x])
+
+    fitted = LogisticRegression(featuresCol="margin", labelCol="label", regParam=1e-3).fit(
+        second.select("label", array_to_vector(margin("x")).alias("margin")))
     return weights * max(0.0, fitted.coefficients[0]) + np.append(np.zeros(len(weights) - 1), fitted.intercept)
 
 

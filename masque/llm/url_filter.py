@@ -3,29 +3,28 @@
 A rule names a host, with all its subdomains, and the start of a path.  The
 longest rule that fits decides.  URLs that no rule covers go to a logistic
 regression on hashed character n-grams of host and path.  It learns from a
-small table of labelled URLs; ``labelled_by_rules`` makes one from the URLs
-that the rules do cover, so the model carries the rules' pattern over to hosts
-that nobody has listed.
+small table of labelled URLs, by default the one of ``labelled_urls``.  Scores
+are computed from the model's coefficients with built-in functions.
 
 Edge cases: a null URL, or one without ``://``, has an empty host and path; no
-rule fits those, and the model judges them by its intercept.  Without labelled
+rule fits those, and the model judges them by the little that is left.  Without labelled
 URLs, or with labels of one kind only, every other URL gets that kind, or
 ``allow``.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masque.llm.common import ascii_lower, unused
+from masque.llm.labelled_urls import labelled_urls
 from masque.shared import settled
 
 
@@ -41,10 +40,10 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
-#: At most so many labelled URLs train the model, the first in hash order.
-TRAINING_URLS = 20_000
 NGRAMS = (3, 4, 5)
 FEATURES = 1 << 14
+#: From this probability on, a URL that no rule covers is blocked.
+BLOCKED_FROM = 0.5
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -63,19 +62,12 @@ def _first_rule(rules: Sequence[Rule], host: Column, path: Column, value) -> Col
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def apply_rules(urls: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` (null where none fits) and ``rule_verdict``; same-named columns are replaced."""
+def apply_rules(urls: DataFrame, rules: Sequence[Rule], url: str = "url", verdict: str = "rule_verdict") -> DataFrame:
+    """Add ``host``, ``path``, ``rule`` (null where none fits) and its ``verdict``; same-named columns are replaced."""
     host, path = url_host(F.col(url)), url_path(F.col(url))
     parts = urls.withColumns({"host": host, "path": path})
     return parts.withColumns({"rule": _first_rule(rules, F.col("host"), F.col("path"), lambda r: r.text),
-                              "rule_verdict": _first_rule(rules, F.col("host"), F.col("path"), lambda r: r.verdict)})
-
-
-def labelled_by_rules(judged: DataFrame, rows: int = TRAINING_URLS) -> DataFrame:
-    """``host``, ``path`` and ``blocked`` (1.0 or 0.0) of up to ``rows`` different URLs that a rule covers."""
-    known = judged.where(F.col("rule").isNotNull()).select(
-        "host", "path", (F.col("rule_verdict") == "block").cast("double").alias("blocked")).distinct()
-    return known.orderBy(F.xxhash64("host", "path"), "host", "path").limit(rows)
+                              verdict: _first_rule(rules, F.col("host"), F.col("path"), lambda r: r.verdict)})
 
 
 def _ngrams(text: Column, n: int, side: str) -> Column:
@@ -83,55 +75,53 @@ def _ngrams(text: Column, n: int, side: str) -> Column:
     return F.transform(starts, lambda i: F.concat(F.lit(side), text.substr(i, F.lit(n))))
 
 
-def _with_ngrams(df: DataFrame, name: str) -> DataFrame:
-    """Add ``name``, the different n-grams of host and path, marked with the side they come from."""
-    sides = {side: F.concat(F.lit("^"), side, F.lit("$")) for side in ("host", "path")}
-    return df.withColumn(name, F.array_distinct(F.concat(*[
-        _ngrams(text, n, side[0]) for side, text in sides.items() for n in NGRAMS])))
+class Model(NamedTuple):
+    """``weights`` has one weight for each hashed n-gram."""
 
+    weights: list[float]
+    intercept: float
 
-def train(labelled: DataFrame) -> PipelineModel | None:
-    """Fit the regression on ``host``, ``path`` and ``blocked``; None unless both kinds occur.
 
-    Both kinds weigh the same in all, however many URLs each has.
-    """
-    labelled = settled(labelled)
-    counts = {r["blocked"]: r["count"] for r in labelled.groupBy("blocked").count().collect()}
-    if len(counts) < 2:
+def _buckets() -> Column:
+    """The different hashed n-grams of ``host`` and ``path``, marked with the side that they come from."""
+    sides = {side: F.concat(F.lit("^"), side, F.lit("$")) for side in ("host", "path")}
+    grams = F.concat(*[_ngrams(text, n, side[0]) for side, text in sides.items() for n in NGRAMS])
+    return F.array_distinct(F.transform(grams, lambda g: F.pmod(F.xxhash64(g), F.lit(FEATURES)).cast("int")))
+
+
+def train(labelled: DataFrame) -> Model | None:
+    """Fit the regression on ``host``, ``path`` and ``blocked``; None unless both kinds occur."""
+    labelled = settled(labelled.coalesce(1))  # small, and each step of the fit is a job over its parts
+    if len(labelled.select("blocked").distinct().take(2)) < 2:
         return None
-    total = sum(counts.values())
-    weight = F.when(F.col("blocked") == 1.0, total / counts[1.0] / 2).otherwise(total / counts[0.0] / 2)
-    hashing = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=FEATURES, binary=True)
-    rows = hashing.transform(_with_ngrams(labelled, "ngrams").withColumn("weight", weight))
-    model = LogisticRegression(featuresCol="features", labelCol="blocked", weightCol="weight", regParam=1e-3,
-                               maxIter=50, standardization=False).fit(rows)
-    return PipelineModel([hashing, model])
+    as_vector = CountVectorizerModel.from_vocabulary([str(n) for n in range(FEATURES)], "buckets", "features")
+    rows = as_vector.transform(labelled.select("blocked", _buckets().cast("array<string>").alias("buckets")))
+    fitted = LogisticRegression(featuresCol="features", labelCol="blocked", regParam=1e-3, maxIter=50,
+                                standardization=False).fit(rows)
+    return Model(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
-def blocked_score(urls: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+def blocked_score(urls: DataFrame, model: Model, name: str) -> DataFrame:
     """Add ``name``, the model's probability that a URL with this ``host`` and ``path`` is to be blocked."""
-    own = ["ngrams", "features", "rawPrediction", "probability", "prediction"]
-    hidden = dict(zip(own, unused(urls, *[f"_url_{c}" for c in own]), strict=True))
-    hashing, regression = (stage.copy() for stage in model.stages)
-    hashing.setInputCol(hidden["ngrams"]).setOutputCol(hidden["features"])
-    regression.setFeaturesCol(hidden["features"]).setRawPredictionCol(hidden["rawPrediction"])
-    regression.setProbabilityCol(hidden["probability"]).setPredictionCol(hidden["prediction"])
-    scored = regression.transform(hashing.transform(_with_ngrams(urls, hidden["ngrams"])))
-    return scored.withColumn(name, vector_to_array(F.col(hidden["probability"]))[1]).drop(*hidden.values())
+    # One constant array; a literal per weight would make a plan of thousands of expressions.
+    weights = F.from_json(F.lit(json.dumps(model.weights)), "array<double>")
+    margin = F.aggregate(_buckets(), F.lit(model.intercept), lambda total, n: total + F.get(weights, n))
+    return urls.withColumn(name, 1 / (1 + F.exp(-margin)))
 
 
 def filter_urls(urls: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None = None, url: str = "url") -> DataFrame:
     """Judge every URL: adds ``host``, ``path``, ``rule``, ``blocked_score`` and ``verdict`` (allow or block).
 
-    ``labelled`` (``host``, ``path``, ``blocked``) trains the model; by default the URLs that rules cover do.
+    Columns of those names are replaced.  ``labelled`` (``host``, ``path``, ``blocked``) trains the model.
     """
-    judged = apply_rules(urls, rules, url)
-    labelled = labelled_by_rules(judged) if labelled is None else labelled
+    (by_rule,) = unused(urls, "_rule_verdict")
+    judged = apply_rules(urls, rules, url, by_rule)
+    labelled = labelled_urls(urls.sparkSession) if labelled is None else labelled
     model = train(labelled)
     if model is None:
         only = labelled.select("blocked").first()
         scored = judged.withColumn("blocked_score", F.lit(float(only[0]) if only else 0.0))
     else:
         scored = blocked_score(judged, model, "blocked_score")
-    by_model = F.when(F.col("blocked_score") >= 0.5, "block").otherwise("allow")
-    return scored.withColumn("verdict", F.coalesce("rule_verdict", by_model)).drop("rule_verdict")
+    by_model = F.when(F.col("blocked_score") >= BLOCKED_FROM, "block").otherwise("allow")
+    return scored.withColumn("verdict", F.coalesce(by_rule, by_model)).drop(by_rule)

@@ -2,6 +2,9 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from masque.llm import quality
 
 WORD = "[^\x20\x09-\x0d]+"
@@ -45,6 +48,8 @@ def test_counts_equal_brute_force(spark):
 
 
 def test_held_out_rows_are_judged_right(spark):
+    # Observed metrics leave objects in the session that fitted models must not carry to the executors.
+    spark.range(3).observe(Observation("rows"), F.count(F.lit(1)).alias("n")).collect()
     rng = random.Random(4)
     rows = [(n, junk(rng) if n % 4 == 0 else good(rng)) for n in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

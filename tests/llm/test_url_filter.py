@@ -1,4 +1,8 @@
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from masque.llm import url_filter
+from masque.llm.labelled_urls import labelled_urls
 from masque.llm.url_filter import Rule
 
 RULES = (Rule("com", "/", "allow"), Rule("example.com", "/en/", "block"), Rule("www.example.com", "/en/", "allow"),
@@ -46,5 +50,36 @@ def test_the_model_carries_the_labels_over_to_new_hosts(spark):
 
 def test_without_labels_of_both_kinds(spark):
     pages = spark.createDataFrame([(1, "http://a.org/"), (2, "http://b.com/")], "page_id long, url string")
-    assert {r["verdict"] for r in url_filter.filter_urls(pages, RULES).collect()} == {"allow"}
+    none = spark.createDataFrame([], "host string, path string, blocked double")
+    assert {r["verdict"] for r in url_filter.filter_urls(pages, RULES, none).collect()} == {"allow"}
+    one = spark.createDataFrame([("x.org", "/", 1.0)], none.schema)
+    assert {r["verdict"] for r in url_filter.filter_urls(pages, RULES, one).collect()} == {"allow", "block"}
     assert url_filter.filter_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_held_out_urls_of_the_labelled_table(spark):
+    urls = labelled_urls(spark)
+    held_out = F.pmod(F.xxhash64("host"), F.lit(5)) == 0
+    model = url_filter.train(urls.where(~held_out))
+    scored = url_filter.blocked_score(urls.where(held_out), model, "score").collect()
+    right = sum((r["score"] >= url_filter.BLOCKED_FROM) == (r["blocked"] == 1) for r in scored)
+    assert len(scored) > 300 and right >= 0.95 * len(scored)
+    kinds = urls.groupBy(F.substring_index("host", ".", -1), F.substring(F.col("path"), 1, 4)).agg(F.count_distinct("blocked"))
+    assert {r[2] for r in kinds.collect()} == {2}
+
+
+def test_sites_that_no_label_names(spark):
+    # Invented sites: only one word, or none at all, is known from the labelled table.
+    pages = spark.createDataFrame([("http://m.ruletti-casino.example.org/fi/3", "block"), ("http://qwerzu.example.net/en/44.html", "allow"),
+                                   ("https://blog.thenthe.example.com/fr/9?x=1", "allow"), ("http://pills4u.test/de/", "block"),
+                                   ("http://www.museumsinsel.test/de/1", "allow")], "url string, expected string")
+    assert all(r["verdict"] == r["expected"] for r in url_filter.filter_urls(pages, ()).collect())
+
+
+def test_runs_after_an_observed_job(spark):
+    """Observed metrics leave objects in the session that fitted models must not carry to the executors."""
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    pages = spark.createDataFrame([(n, u, "kept") for n, u in enumerate(URLS)], "page_id long, url string, rule_verdict string")
+    assert {r["rule_verdict"] for r in url_filter.filter_urls(pages, RULES).collect()} == {"kept"}
