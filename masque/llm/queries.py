@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masque.llm import bpe, licences, mixing, neighbours, quality, simhash, surrogates, toxicity, url_filter
+from masque.llm import (
+    bpe,
+    clusters,
+    licences,
+    mixing,
+    neighbours,
+    quality,
+    secret_scan,
+    simhash,
+    surrogates,
+    toxicity,
+    url_filter,
+    vector_codes,
+)
 from masque.llm.common import word_count
 from masque.llm.licences import Template
 from masque.llm.url_filter import Rule
@@ -89,3 +102,33 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of ids and bytes."""
     ranks = bpe.read_ranks(vocabulary_path())
     return bpe.digests(bpe.decode(bpe.encode(read_table(spark, tables, "documents"), ranks), ranks))
+
+
+def vector_compression(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector as four codebook entries, with the error that this makes, and the error over its label."""
+    done = vector_codes.compress(read_table(spark, tables, "embeddings"))
+    rows = vector_codes.errors_by_label(done.rows)
+    code = F.array_join(F.transform("code", lambda n: F.lower(F.lpad(F.hex(n), 2, "0"))), "")
+    return rows.select(F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error",
+                       F.lit(done.digest).alias("codebooks_sha256"))
+
+
+#: Kinds of secrets that are counted one by one.
+COUNTED_SECRETS = ("assign", "access", "hex")
+
+
+def secrets_found(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens."""
+    found = secret_scan.scan(read_table(spark, tables, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*COUNTED_SECRETS))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in COUNTED_SECRETS]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("spans")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's cluster and distance from its centroid, with the sums over the cluster and over all."""
+    done = clusters.with_inertia(clusters.cluster(read_table(spark, tables, "embeddings")))
+    return done.withColumnRenamed("id", "vec_id").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                                                         "centroid_sha256")
