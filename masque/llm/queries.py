@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masque.llm import (
@@ -119,11 +119,12 @@ COUNTED_SECRETS = ("assign", "access", "hex")
 
 def secrets_found(spark: SparkSession, tables: str) -> DataFrame:
     """Where every document holds passwords, keys and tokens."""
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     found = secret_scan.scan(read_table(spark, tables, "documents"))
-    base = F.filter("spans", lambda s: s["kind"].isin(*COUNTED_SECRETS))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in COUNTED_SECRETS]
-    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_SECRETS]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(of(*COUNTED_SECRETS)), 256).alias("base_sha256"),
                         secret_scan.listed(F.col("spans")).alias("spans"))
 
 
