@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 PATTERN = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A worker keeps up to twice so many encoded pieces, those it has met last.
-KNOWN_PIECES = 100_000
+KNOWN_PIECES = 250_000
 #: So many pieces are laid out together.
 _TOGETHER = 4_000
 
@@ -149,6 +149,27 @@ def _encoder(name: str, ranks: Broadcast) -> Encoder:
     return _ENCODERS[name]
 
 
+class Tokens:
+    """The bytes of all tokens in a row, and where each one's begin."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        by_rank = {rank: token for token, rank in ranks.items()}
+        tokens = [by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)]
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.array([len(token) for token in tokens])
+        self.begins = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The bytes that each row of ids stands for."""
+        ids = rows.flatten().to_numpy()
+        lengths = self.lengths[ids]
+        ends = np.append(0, np.cumsum(lengths))
+        # Every output byte's place among the tokens' bytes: its token's begin plus its place in the token.
+        data = self.data[np.repeat(self.begins[ids] - ends[:-1], lengths) + np.arange(ends[-1])]
+        cuts = ends[np.append(0, np.cumsum(rows.value_lengths().fill_null(0).to_numpy()))]
+        return pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(cuts), pa.py_buffer(data)]).cast(pa.binary())
+
+
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A few documents at a time: their pieces and ids as Python objects take many times their text's memory."""
     return (batch.slice(k, 250) for k in range(0, batch.num_rows, 250))
@@ -181,11 +202,10 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", name:
     fields = T.StructType([*encoded.schema.fields, T.StructField(name, T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in shared.value.items()}
+        tokens = Tokens(shared.value)
         for batch in batches:
             for part in _parts(batch):
-                texts = [b"".join([tokens[i] for i in row or ()]) for row in part.column(ids).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, name])
+                yield pa.RecordBatch.from_arrays([*part.columns, tokens.decode(part.column(ids))], [*part.schema.names, name])
 
     return encoded.mapInArrow(run, fields)
 
