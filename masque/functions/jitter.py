@@ -24,6 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from masque.schemas import KM_PER_DEGREE
+from masque.shared import hidden
 
 # The hash of a finite double is its exact rational value modulo the
 # Mersenne prime 2**61 - 1, negated for negative values, with -1 mapped to -2.
@@ -93,7 +94,7 @@ def key_sign(seed: str, key: list[Column], axis: str) -> Column:
     Deterministic, so a retried task writes the same value; the seed is
     the secret that keeps the sign unpredictable.
     """
-    h = F.xxhash64(F.lit(str(seed)), *key, F.lit(axis))
+    h = F.xxhash64(hidden(str(seed)), *key, F.lit(axis))
     return F.when(F.pmod(h, F.lit(2)) == 0, F.lit(1)).otherwise(F.lit(-1))
 
 
@@ -108,7 +109,7 @@ def hash_step_shift(x: Column, sign: Column, radius_km: int = 10) -> Column:
 
 def _unit_noise(seed: str, key: list[Column], axis: str) -> Column:
     """A value in [0, 1) from SHA-256 of seed, key and axis (52 bits)."""
-    text = F.concat_ws("|", F.lit(str(seed)), *[k.cast("string") for k in key], F.lit(axis))
+    text = F.concat_ws("|", hidden(str(seed)), *[k.cast("string") for k in key], F.lit(axis))
     bits = F.conv(F.substring(F.sha2(text, 256), 1, 13), 16, 10).cast("double")
     return bits / F.lit(float(1 << 52))
 

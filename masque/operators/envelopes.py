@@ -50,19 +50,17 @@ RESPONSE_META = ["response_id", "run_id", "batch_no", "attempt", "requested_quan
 def _with_envelope(responses: DataFrame) -> DataFrame:
     """Add ``envelope``: the body's only JSON object as a variant, null if there is anything else.
 
-    Spark's parser stops after the first value, so the body is parsed as the one element of an array; what
-    follows the object then breaks the array or becomes a second element.  Of a repeated key the last value counts.
+    Spark's parser stops after the first value and ignores the rest.  So the body is parsed as the first element of
+    an array that ends with the body's hash: only where that is the second element was the body one whole value.
+    Of a repeated key the last value counts; for that, a session setting is turned on and stays on.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    whole = F.col("body").rlike(r"\}\s*$") & F.try_variant_get("envelope", "$[1]", "variant").isNull()
-    # The setting is read as the expression is resolved, in the next line.
     conf, name = responses.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
-    before = conf.get(name, None)
-    conf.set(name, "true")
-    try:
-        parsed = responses.withColumn("envelope", F.when(F.col("http_status") == 200, wrapped))
-    finally:
-        conf.unset(name) if before is None else conf.set(name, before)
+    if conf.get(name, "false").lower() != "true":
+        conf.set(name, "true")
+    end = F.xxhash64("body")
+    both = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end.cast("string"), F.lit("]")))
+    parsed = responses.withColumn("envelope", F.when(F.col("http_status") == 200, both))
+    whole = F.try_variant_get("envelope", "$[1]", "long") == end
     return parsed.withColumn("envelope", F.when(whole, F.try_variant_get("envelope", "$[0]", "variant")))
 
 

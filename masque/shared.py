@@ -11,7 +11,7 @@ import secrets
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -52,3 +52,18 @@ def session_secret(spark: SparkSession) -> str:
     if not spark.conf.get("spark.masque.secret", None):
         spark.conf.set("spark.masque.secret", secrets.token_hex(16))
     return spark.conf.get("spark.masque.secret")
+
+
+_HIDDEN: dict[tuple[str, str], Column] = {}
+
+
+def hidden(text: str) -> Column:
+    """``text`` as a constant whose value neither query plans nor event logs show.
+
+    It is read from a table of one row; a plain literal would be printed by ``explain``.
+    """
+    spark = SparkSession.active()
+    name = (spark.sparkContext.applicationId + str(id(spark)), text)
+    if name not in _HIDDEN:
+        _HIDDEN[name] = spark.createDataFrame([(text,)], "hidden string").scalar()
+    return _HIDDEN[name]

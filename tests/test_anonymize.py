@@ -98,3 +98,11 @@ def test_custom_policy_on_any_table(spark):
                          masked=["name"], order=["id", "name", "age", "notes"])
     r = anon.apply_policy(df, policy).first()
     assert (r.id, r.name, r.age, r.notes) == (1, "****", 30, "****")
+
+
+def test_plans_do_not_show_the_secret(spark):
+    records = spark.createDataFrame([(1.5, 2.5, "f", 1)], "latitude double, longitude double, source_file string, row_in_file int")
+    for method in ("hash_steps", "bounded"):
+        rows = anon.anonymize_persons(records, "2026-07-01", seed="made-up-secret", method=method)
+        assert rows.count() == 1
+        assert "made-up-secret" not in rows._jdf.queryExecution().toString()
