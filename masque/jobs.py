@@ -14,7 +14,10 @@ are computed as of ``AS_OF``, the provider of interest is ``PROVIDER``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from masque.functions.age import age_band, age_years
@@ -24,7 +27,7 @@ from masque.operators import anonymize as anon
 from masque.operators import catalog as cat
 from masque.operators import envelopes as env
 from masque.operators import quality, release, stats
-from masque.plans import report, runs, storage, views
+from masque.plans import private_release, report, runs, storage, views
 from masque.schemas import KM_PER_DEGREE
 from masque.shared import fresh_dir, session_secret
 from masque.sources import rest
@@ -36,6 +39,10 @@ AS_OF = "2026-07-01"
 PROVIDER = "gmail.example"
 COUNTRY = "Germany"
 RADIUS_KM = 10
+#: Enough for two releases of the noisy report.
+PRIVACY_BUDGET = 1.5
+
+log = logging.getLogger(__name__)
 
 
 def _persons(spark: SparkSession, tables: str) -> DataFrame:
@@ -276,21 +283,26 @@ def run_ingest_and_report(spark: SparkSession, tables: str) -> DataFrame:
     return report.report_from_cube(runs.report_counts(spark, settings.table_path), COUNTRY, PROVIDER)
 
 
-def live_run(spark: SparkSession, tables: str) -> DataFrame:
-    """Every scheduled run in turn, live: its requests, then the table and headline figures after it.
+def _live_runs(spark: SparkSession, tables: str, settings: runs.RunSettings) -> Iterator[tuple[Row, dict]]:
+    """Every scheduled run in turn, live, into a table that starts as the stored persons: the run and its outcome.
 
     The recorded responses stand for the source and answer attempt by attempt.
     """
-    settings = _settings(spark, "live")
     storage.create_table(spark, settings.table_path)
     storage.append(_persons(spark, tables), settings.table_path)
     transport = rest.RecordedTransport(table_path(tables, "api_responses"))
-    rows = []
     scheduled = read_table(spark, tables, "fetch_runs").orderBy("scheduled_at", "run_id")
-    for position, run in enumerate(scheduled.toLocalIterator(), 1):
+    for run in scheduled.toLocalIterator():
         request = runs.LiveRequest(run["total_persons"], run["gender"], run["birthday_start"], run["retry_attempts"], 0.0,
                                    run["run_id"])
-        done = runs.live_run(spark, request, transport, settings)
+        yield run, runs.live_run(spark, request, transport, settings)
+
+
+def live_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Every scheduled run in turn, live: its requests, then the table and headline figures after it."""
+    settings = _settings(spark, "live")
+    rows = []
+    for position, (run, done) in enumerate(_live_runs(spark, tables, settings), 1):
         figures = {}
         if done["completed"]:
             parts = report.report_from_cube(runs.report_counts(spark, settings.table_path), COUNTRY, PROVIDER)
@@ -304,6 +316,22 @@ def live_run(spark: SparkSession, tables: str) -> DataFrame:
                                        "table_rows bigint, germany_gmail_percentage double, senior_count bigint")
 
 
+def private_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Noisy counts by mail domain, country and age band after each live run, until the privacy budget is spent."""
+    settings = _settings(spark, "private")
+    released = spark.createDataFrame([], "run_id bigint, dimension string, label string, users bigint")
+    for run, done in _live_runs(spark, tables, settings):
+        if done["completed"]:
+            try:
+                counts = private_release.release(spark, settings.table_path, runs.report_counts(spark, settings.table_path),
+                                                 budget=PRIVACY_BUDGET)
+            except private_release.BudgetSpent as refused:
+                log.warning("run %s publishes nothing: %s", run["run_id"], refused)
+            else:
+                released = released.unionByName(counts.select(F.lit(run["run_id"]).alias("run_id"), "*"))
+    return released
+
+
 def ingest_person_files(spark: SparkSession, tables: str) -> DataFrame:
     """Append every landed typed record (all deliveries) to a table seeded with the stored persons; report."""
     settings = _settings(spark, "file-ingest")
