@@ -107,6 +107,12 @@ def hash_step_shift(x: Column, sign: Column, radius_km: int = 10) -> Column:
     return round_half_even(shifted, 6) + F.when(_finite(x), F.lit(0.0))
 
 
+def shift_candidates(x: Column, radius_km: int = 10) -> list[Column]:
+    """Both values that ``hash_step_shift`` can give ``x``, upwards first."""
+    steps, degrees = hash_steps(x, radius_km), F.lit(radius_km / KM_PER_DEGREE)
+    return [round_half_even(x + (steps * sign).cast("double") * degrees, 6) for sign in (1, -1)]
+
+
 def _unit_noise(seed: str, key: list[Column], axis: str) -> Column:
     """A value in [0, 1) from SHA-256 of seed, key and axis (52 bits)."""
     text = F.concat_ws("|", hidden(str(seed)), *[k.cast("string") for k in key], F.lit(axis))

@@ -26,7 +26,7 @@ from masque.functions.jitter import bounded_shift, hash_steps, round_half_even
 from masque.operators import anonymize as anon
 from masque.operators import catalog as cat
 from masque.operators import envelopes as env
-from masque.operators import quality, release, stats
+from masque.operators import cross_table, exposure, quality, release, stats
 from masque.plans import private_release, report, runs, storage, views
 from masque.schemas import KM_PER_DEGREE
 from masque.shared import fresh_dir, session_secret
@@ -524,3 +524,18 @@ def source_schema_profile(spark: SparkSession, tables: str) -> DataFrame:
     """All fields that the source sends, with their types and first and last sighting."""
     catalog = read_table(spark, tables, "field_catalog").where(F.col("table_name") == "persons")
     return env.schema_profile(_responses(spark, tables), catalog)
+
+
+def coordinate_exposure(spark: SparkSession, tables: str) -> DataFrame:
+    """For each landed person, how many others could stand behind the same published coordinates."""
+    return exposure.coordinate_exposure(_records(spark, tables), AS_OF, session_secret(spark), RADIUS_KM)
+
+
+def suppressed_cross_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Users per country and age group with totals, small counts hidden beyond recovery."""
+    return cross_table.suppressed_cross_table(_persons(spark, tables))
+
+
+def density_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the stored persons live, in cells that hold at least five each."""
+    return release.density_map(_persons(spark, tables), k=5)

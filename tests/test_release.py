@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import random
 from collections import Counter
 
 from masque.operators import envelopes as env
@@ -84,3 +85,28 @@ def test_rebuilding_ignores_repeated_input(spark, data_root, tmp_dir):
     keys = once.select("source", "source_file", "row_in_file", "response_id", "pos")
     assert keys.distinct().count() == once.count() > 0
     assert {r[0] for r in keys.select("source").distinct().collect()} == {"file", "api"}
+
+
+def test_density_map_equals_recursion(spark):
+    rng = random.Random(9)
+    points = [(rng.gauss(48, 2), rng.gauss(11, 3)) for _ in range(600)] + [(10.0, 10.0)] * 7 + [(-256.0, 255.9)] * 5
+    points += [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(60)]
+    odd = [(None, 1.0), (1.0, None), (float("nan"), 1.0), (256.0, 1.0), (1.0, -300.0)]
+    expected = {}
+
+    def cut(rows, level, south, west, size):
+        half = size / 2
+        quarters = [[p for p in rows if (p[0] >= south + half) == up and (p[1] >= west + half) == right]
+                    for up in (False, True) for right in (False, True)]
+        if level < 12 and all(not q or len(q) >= 5 for q in quarters):
+            for q, (up, right) in zip(quarters, ((0, 0), (0, 1), (1, 0), (1, 1)), strict=True):
+                if q:
+                    cut(q, level + 1, south + up * half, west + right * half, half)
+        else:
+            expected[level, south, west] = (size, len(rows))
+
+    cut(points, 0, -256.0, -256.0, 512.0)
+    df = spark.createDataFrame(points + odd, "latitude double, longitude double").repartition(3)
+    got = {(r["level"], r["south"], r["west"]): (r["size"], r["persons"]) for r in release.density_map(df).collect()}
+    assert got == expected and len(got) > 20 and max(level for level, _, _ in got) == 12
+    assert release.density_map(df.limit(4)).count() == 0
