@@ -26,7 +26,7 @@ from masque.functions.jitter import bounded_shift, hash_steps, round_half_even
 from masque.operators import anonymize as anon
 from masque.operators import catalog as cat
 from masque.operators import envelopes as env
-from masque.operators import cross_table, exposure, quality, release, stats
+from masque.operators import cross_table, exposure, quality, release, stats, tracing
 from masque.plans import private_release, report, runs, storage, views
 from masque.schemas import KM_PER_DEGREE
 from masque.shared import fresh_dir, session_secret
@@ -278,9 +278,10 @@ def _settings(spark: SparkSession, name: str) -> runs.RunSettings:
 def run_ingest_and_report(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest every run's recorded responses into a table seeded with the stored persons; report over it."""
     settings = _settings(spark, "run-ingest")
-    runs.ingest_responses(spark, read_table(spark, tables, "fetch_runs"), _responses(spark, tables), settings,
-                          base=_persons(spark, tables))
-    return report.report_from_cube(runs.report_counts(spark, settings.table_path), COUNTRY, PROVIDER)
+    done = runs.ingest_responses(spark, read_table(spark, tables, "fetch_runs"), _responses(spark, tables), settings,
+                                 base=_persons(spark, tables))
+    counts = done["counts"] if done["completed"] else runs.report_counts(spark, settings.table_path)
+    return report.report_from_cube(counts, COUNTRY, PROVIDER)
 
 
 def _live_runs(spark: SparkSession, tables: str, settings: runs.RunSettings) -> Iterator[tuple[Row, dict]]:
@@ -290,12 +291,12 @@ def _live_runs(spark: SparkSession, tables: str, settings: runs.RunSettings) ->
     """
     storage.create_table(spark, settings.table_path)
     storage.append(_persons(spark, tables), settings.table_path)
-    transport = rest.RecordedTransport(table_path(tables, "api_responses"))
+    recorded = _responses(spark, tables)
     scheduled = read_table(spark, tables, "fetch_runs").orderBy("scheduled_at", "run_id")
     for run in scheduled.toLocalIterator():
         request = runs.LiveRequest(run["total_persons"], run["gender"], run["birthday_start"], run["retry_attempts"], 0.0,
                                    run["run_id"])
-        yield run, runs.live_run(spark, request, transport, settings)
+        yield run, runs.live_run(spark, request, recorded.where(F.col("run_id") == run["run_id"]), settings)
 
 
 def live_run(spark: SparkSession, tables: str) -> DataFrame:
@@ -336,8 +337,8 @@ def ingest_person_files(spark: SparkSession, tables: str) -> DataFrame:
     """Append every landed typed record (all deliveries) to a table seeded with the stored persons; report."""
     settings = _settings(spark, "file-ingest")
     new_rows = anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=session_secret(spark), radius_km=RADIUS_KM)
-    runs.ingest_typed(spark, new_rows, settings, base=_persons(spark, tables))
-    return report.report_from_cube(runs.report_counts(spark, settings.table_path), COUNTRY, PROVIDER)
+    done = runs.ingest_typed(spark, new_rows, settings, base=_persons(spark, tables))
+    return report.report_from_cube(done["counts"], COUNTRY, PROVIDER)
 
 
 # --- the persons table: storage and views ------------------------------------------------
@@ -457,8 +458,9 @@ def stream_field_issue_counts(spark: SparkSession, tables: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Stream landed records into the persons table (starting as the stored persons); final report."""
     base = fresh_dir(spark, "refresh")
-    settings = _landing_settings(spark, tables, "refresh", report_path=f"{base}/report.json",
-                                 base_table=table_path(tables, "anon_persons"),
+    storage.create_table(spark, f"{base}/persons")
+    storage.append(_persons(spark, tables), f"{base}/persons")
+    settings = _landing_settings(spark, tables, "refresh", report_path=f"{base}/report.json", base_table=f"{base}/persons",
                                  report_params={"country": COUNTRY, "provider": PROVIDER})
     landing.run_available(spark, settings)
     return report.report_from_cube(landing.cumulative_cube(spark, settings), COUNTRY, PROVIDER)
@@ -483,13 +485,11 @@ def custom_policy(spark: SparkSession, tables: str) -> DataFrame:
 def rest_source(spark: SparkSession, tables: str) -> DataFrame:
     """Every run's planned requests fetched through the REST reader, replayed from recorded responses.
 
-    The recorded transport answers each request with the recorded attempts
-    of that (run, batch) in attempt order, so retries, backoff and the final
-    status follow what was recorded.  Output: one row per attempt made.
+    Each request is answered with the recorded attempts of that (run, batch)
+    in attempt order, so retries and the final status follow what was recorded.  Output: one row per attempt made.
     """
     plan = plan_requests(read_table(spark, tables, "fetch_runs"))
-    transport = rest.RecordedTransport(table_path(tables, "api_responses"))
-    fetched = rest.fetch_requests(plan, transport, retry_attempts=3, backoff_factor=0.0)
+    fetched = rest.fetch_requests(plan, _responses(spark, tables), retry_attempts=3)
     parsed = env.parse_responses(fetched)
     return parsed.select("run_id", "batch_no", "attempt", "http_status", "usable",
                          env.array_length(env.data_array(parsed)).alias("persons"))
@@ -539,3 +539,8 @@ def suppressed_cross_table(spark: SparkSession, tables: str) -> DataFrame:
 def density_map(spark: SparkSession, tables: str) -> DataFrame:
     """Where the stored persons live, in cells that hold at least five each."""
     return release.density_map(_persons(spark, tables), k=5)
+
+
+def landing_run_as_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Each delivery of a landed file with the run in force then, and its persons whom that run's filters exclude."""
+    return tracing.landing_run_as_of(_records(spark, tables), read_table(spark, tables, "fetch_runs"))

@@ -136,16 +136,19 @@ def ingest_responses(spark: SparkSession, runs: DataFrame, responses: DataFrame,
     accepted = accepted_responses(runs, per_response)
     new_rows = (staged.where(F.col("pos").isNotNull() & F.col("reason").isNull())
                 .join(accepted, "response_id", "left_semi"))
-    appended, view_errors = store_and_report(spark, new_rows, settings)
-    return {"completed": True, "appended": appended, "view_errors": view_errors, "per_response": per_response}
+    return {"completed": True, "per_response": per_response} | store_and_report(spark, new_rows, settings)
 
 
-def store_and_report(spark: SparkSession, rows: DataFrame, settings: RunSettings) -> tuple[int, dict]:
-    """Append ``rows``, replace the views and the report; rows appended and views that failed."""
+def store_and_report(spark: SparkSession, rows: DataFrame, settings: RunSettings) -> dict:
+    """Append ``rows``, replace the views and the report.
+
+    Returns the rows ``appended``, the ``view_errors`` and ``counts``, the cube that the report was made from.
+    """
     appended = append_with_counts(spark, rows, settings.table_path)
     view_errors = views.register_views(spark, settings.database, settings.table_path)
-    write_report_from_cube(spark, report_counts(spark, settings.table_path), settings.report_path)
-    return appended, view_errors
+    counts = settled(report_counts(spark, settings.table_path))
+    write_report_from_cube(spark, counts, settings.report_path)
+    return {"appended": appended, "view_errors": view_errors, "counts": counts}
 
 
 @dataclass
@@ -221,24 +224,23 @@ def report_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def append_with_counts(spark: SparkSession, rows: DataFrame, table_path: str) -> int:
-    """Append ``rows`` to the table, then their counts cube to the report counts."""
-    rows = storage.conform(rows, persons_schema()).persist()
-    try:
-        appended = storage.append(rows, table_path)
-        path = _current_counts(spark, table_path)
-        if path:
-            report.counts_cube(rows).write.mode("append").parquet(path)
-    finally:
-        rows.unpersist()
+    """Append ``rows`` to the table, then their counts cube to the report counts.
+
+    Nothing is cached: counting needs three columns of ``rows`` only, so these are worked out again.
+    """
+    appended = storage.append(rows, table_path)
+    path = _current_counts(spark, table_path)
+    if path:
+        report.counts_cube(storage.conform(rows, persons_schema())).write.mode("append").parquet(path)
     return appended
 
 
 def ingest_typed(spark: SparkSession, anonymized: DataFrame, settings: RunSettings,
-                 base: DataFrame | None = None) -> int:
-    """Append anonymized typed records, replace the views and write the report."""
+                 base: DataFrame | None = None) -> dict:
+    """Append anonymized typed records, replace the views and write the report; returns what ``store_and_report`` does."""
     if storage.create_table(spark, settings.table_path) and base is not None:
         storage.append(base, settings.table_path)
-    return store_and_report(spark, anonymized, settings)[0]
+    return store_and_report(spark, anonymized, settings)
 
 
 def run_quality(runs: DataFrame, responses: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ Two entry points:
 * ``PersonsRestSource`` -- ``spark.read.format("persons_rest")`` for one run,
   one input partition per call, options as reader options.
 
-The transport is injectable: ``HttpTransport`` calls the API,
-``RecordedTransport`` replays recorded responses for tests and backfills.
+The transport is injectable: ``HttpTransport`` calls the API.  For tests and
+backfills ``replay_requests`` answers a whole plan from a table of recorded
+responses, and ``RecordedTransport`` a single call from a Parquet file.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 try:
@@ -107,6 +108,24 @@ def fetch_one(transport, request: dict, retry_attempts: int = 3, backoff_factor:
     return rows
 
 
+def replay_requests(plan: DataFrame, recorded: DataFrame, retry_attempts: int = 3) -> DataFrame:
+    """What ``fetch_requests`` returns, answered from ``recorded`` responses in one join.
+
+    Attempt n gets the n-th recorded attempt of its run and batch, as long as the ones before it had to be retried.
+    Retries are decided on the small columns; only the responses that count are joined with their bodies.
+    """
+    in_turn = Window.partitionBy("run_id", "batch_no").orderBy("attempt", "response_id")
+    final = (~F.col("http_status").isin(*RETRY_STATUSES)).cast("int")
+    known = recorded.select("run_id", "batch_no", "response_id", "attempt", "http_status").join(
+        plan.select("run_id", "batch_no", "quantity"), ["run_id", "batch_no"])
+    turns = known.select("response_id", "quantity", F.row_number().over(in_turn).alias("turn"),
+                         (F.sum(final).over(in_turn) - final).alias("ended"))
+    made = turns.where((F.col("ended") == 0) & (F.col("turn") <= retry_attempts + 1))
+    return recorded.join(made, "response_id").select(
+        "run_id", "batch_no", F.col("turn").cast("int").alias("attempt"), F.col("quantity").cast("int").alias("requested_quantity"),
+        "requested_at", "http_status", "body").withColumn("response_id", F.xxhash64("run_id", "batch_no", "attempt"))
+
+
 def _ship_by_value() -> None:
     """Pickle this module's functions and classes by value, so Python workers
     need not have the package installed."""
@@ -121,6 +140,8 @@ def fetch_requests(plan: DataFrame, transport, retry_attempts: int = 3, backoff_
                    parallelism: int | None = None) -> DataFrame:
     """Fetch every planned request on the executors; one output row per attempt.
 
+    ``transport`` may also be a table of recorded responses, see ``replay_requests``.
+
     ``plan`` has ``run_id, batch_no, quantity, gender, birthday_start``.
     The plan is spread over ``parallelism`` partitions (by default as many as
     the cluster has cores), which bounds concurrent calls; the shuffle moves
@@ -128,6 +149,8 @@ def fetch_requests(plan: DataFrame, transport, retry_attempts: int = 3, backoff_
     """
     import pandas as pd
 
+    if isinstance(transport, DataFrame):
+        return replay_requests(plan, transport, retry_attempts)
     plan = plan.repartition(parallelism or plan.sparkSession.sparkContext.defaultParallelism, "run_id", "batch_no")
 
     def fetch(batches):

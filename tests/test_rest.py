@@ -51,6 +51,11 @@ def test_recorded_replay_through_spark(spark, tmp_dir):
     got = sorted((r.batch_no, r.attempt, r.http_status, r.requested_quantity) for r in fetched.collect())
     assert got == [(0, 1, 429, 1000), (0, 2, 200, 1000), (1, 1, 200, 500)]
 
+    replayed = rest.fetch_requests(plan_requests(runs), spark.read.parquet(tmp_dir + "/recorded"))
+    assert sorted(replayed.drop("requested_at").collect()) == sorted(fetched.select(*replayed.columns).drop("requested_at").collect())
+    once = rest.replay_requests(plan_requests(runs), recorded, retry_attempts=0)
+    assert sorted((r.batch_no, r.attempt, r.http_status) for r in once.collect()) == [(0, 1, 429), (1, 1, 200)]
+
     rest.register(spark)
     df = (spark.read.format("persons_rest").option("recorded_path", tmp_dir + "/recorded")
           .option("run_id", "7").option("total_persons", "1500").option("backoff_factor", "0").load())
