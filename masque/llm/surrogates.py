@@ -7,7 +7,8 @@ digits, punctuation stays, and names fit the gender of the title before them.
 
 All name words after a title count, initials and surname prefixes between them
 included.  Where one of these names stands again in the same text, with or
-without a title, it gets the same surrogate.
+without a title, it gets the same surrogate.  Names that are ordinary words too,
+such as Long or May, are replaced after a title only.
 
 A register of all values makes sure that surrogates are distinct.  A value
 whose surrogate another value has taken, or whose surrogate is itself a value
@@ -24,10 +25,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masque.llm.common import unused
-from masque.shared import settled
+from masque.shared import hidden, settled
 
 _FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Señora|Madame|Signora|госпожа|Госпожа"
 _MALE_TITLES = r"Mr|Herr|Herrn|Señor|Monsieur|Signor|господин|Господин"
+#: Titles that fit everybody.
+_TITLES = r"Dr|Prof|Doctor|Professor"
+#: Names that also begin sentences as ordinary words, or are months; in lower case.
+ORDINARY_NAMES = ("april august baker bank banks bell bird black bush butler church cook cross day dean english fall field fields fish "
+                  "fisher ford fox french frost german gold grant gray green hall hill holiday house hunt hunter july june king "
+                  "lake lamb lane law little long love major march mark mason may miller moon moore north page park parks pope "
+                  "price prince rice rich river rivers rose sharp short silver small snow south spring stone strong summer sun "
+                  "walker wall war ward waters way weaver west white will winter wise wolf wood woods young "
+                  "alt bauer berg engel fuchs gross jung kaiser klein koch kurz lang neu richter roth schwarz sommer stark "
+                  "vogel weber winkler petit grand blanc noir roy roi rey reyes campo flores luna").split()
 #: Capitals, apostrophes and hyphens may stand inside; a possessive 's isn't part of the name, nor is a further title.
 _NAME_WORD = (rf"(?!(?:{_FEMALE_TITLES}|{_MALE_TITLES})(?!\p{{L}}))(?=\p{{Lu}}['’-]?[\p{{L}}\p{{M}}])"
               r"\p{Lu}[\p{L}\p{M}]*+(?:['’-](?!s(?!\p{L}))\p{L}[\p{L}\p{M}]*+)*+")
@@ -43,25 +54,34 @@ _NATIONAL = (r"(?<![\p{L}\p{N}])\(\d{2,6}\) ?[/-]? ?\d(?:[ ./-]?\d){4,9}(?!\d)"
 #: Kind -> pattern.  The first kind whose pattern fits a place wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+(?![\p{L}\p{N}])|(?:AKIA|ghp_|xox[bp]-|sk-)[A-Za-z0-9_-]{16,}+)",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    "secret": (r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+(?![\p{L}\p{N}])|(?:AKIA|ghp_|xox[bp]-|sk-)[A-Za-z0-9_-]{16,}+)"
+               r"|(?<=[:=\x22']|[:=] )(?<=(?:[Pp]assword|[Ss]ecret|[Tt]oken|[Kk]ey)[\x22']?[:= ]{1,3}[\x22']?)[A-Za-z0-9+/_-]{8,}+"),
+    "ip": (r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+           r"|(?<![\p{L}\p{N}:])(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}"
+           r"|(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6})(?![\p{L}\p{N}:])"),
     "phone": rf"(?<![\p{{L}}\p{{N}}])\+\d{{1,3}}[ .-]?(?:\(\d{{1,5}}\)[ .-]?)?\d(?:[ .-]?\d){{5,12}}(?!\d)|{_NATIONAL}",
     "card": r"(?<![\p{L}\p{N}.+])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}})(?:{_FEMALE_TITLES}|{_MALE_TITLES})\.? {_BETWEEN}{_NAME_WORD}(?: {_BETWEEN}{_NAME_WORD})*+",
+    "name": rf"(?<!\p{{L}})(?:{_FEMALE_TITLES}|{_MALE_TITLES}|{_TITLES})\.? {_BETWEEN}{_NAME_WORD}(?: {_BETWEEN}{_NAME_WORD})*+",
 }
 _ANY = "|".join(PATTERNS.values())
 #: Kinds of name words that are looked for again without a title; of a word that is several, the first counts.
-_NAME_KINDS = ("surname", "given-f", "given-m")
+_NAME_KINDS = ("surname", "given-f", "given-m", "given-n")
 
 #: Letters and digits that stand in for each other.
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
+#: Letters for scripts of which not every letter is listed here, by what tells their letters.
+OTHER_SCRIPTS = {r"\p{IsHan}": "安本成大东方高光国海和华江金兰林龙明南平青山石天文小新星云中", r"\p{IsArabic}": "ابتجحدرزسشصطعفقكلمنهوي",
+                 r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת", r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
+                 r"\p{IsCyrillic}": "абвгдежзиклмнопрстуфхцчшэюя", r"\p{Lu}": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 #: Given names by gender and script, and syllables that surnames are made of.
 GIVEN = {
     ("f", "latin"): "Anna Clara Elena Emma Helena Ida Irene Julia Laura Lea Maria Marta Nora Paula Sara Vera".split(),
     ("m", "latin"): "Adam Anton Bruno David Emil Felix Hugo Jan Leo Lukas Martin Oskar Paul Simon Tomas Viktor".split(),
+    ("n", "latin"): "Alex Andrea Charlie Chris Jamie Kim Lou Marian Noel Robin Sam Sascha Toni Valentine".split(),
     ("f", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
     ("m", "cyrillic"): "Антон Борис Виктор Иван Олег Павел Роман Юрий".split(),
+    ("n", "cyrillic"): "Валя Женя Саша Слава".split(),
 }
 SYLLABLES = {"latin": "bar den fel gor hal kem lin mor nes par rud sel tam var wen zor".split(),
              "cyrillic": "бар ден фел гор хал кем лин мор нес пар руд сел там вар вен зор".split()}
@@ -77,7 +97,7 @@ def _picks(values: list[str], draw, last: Column, between: str) -> Column:
 
 
 def _alike(value: Column, draw) -> Column:
-    """``value`` with every letter and digit exchanged for one of its own alphabet; other letters become Latin."""
+    """``value`` with every letter and digit exchanged for one of its own script and case."""
     def exchange(char: Column, at: Column) -> Column:
         number = draw(at)
         by_kind = None
@@ -86,15 +106,18 @@ def _alike(value: Column, draw) -> Column:
                 (F.pmod(number, F.lit(len(letters))) + 1).cast("int"), F.lit(1))
             by_kind = F.when(fits, new) if by_kind is None else by_kind.when(fits, new)
         other = F.lit(ALPHABETS[1]).substr((F.pmod(number, F.lit(26)) + 1).cast("int"), F.lit(1))
+        for letter, letters in reversed(OTHER_SCRIPTS.items()):
+            at_random = F.lit(letters).substr((F.pmod(number, F.lit(len(letters))) + 1).cast("int"), F.lit(1))
+            other = F.when(char.rlike(letter), at_random).otherwise(other)
         return by_kind.when(char.rlike(r"^\p{L}$"), other).otherwise(char)
 
     return F.array_join(F.transform(F.split(value, ""), exchange), "")
 
 
-def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
+def surrogate(kind: Column, value: Column, attempt: Column, key: Column) -> Column:
     """The surrogate of ``value`` at this attempt.  Later attempts have more values to choose from."""
     def draw(at: Column | int) -> Column:
-        return F.xxhash64(F.lit(key), kind, value, attempt, F.lit(at) if isinstance(at, int) else at)
+        return F.xxhash64(key, kind, value, attempt, F.lit(at) if isinstance(at, int) else at)
 
     alike = _alike(value, draw)
     hexadecimal = F.array_join(F.transform(F.split(value, ""), lambda c, i: F.lower(F.hex(F.pmod(draw(i), F.lit(16))))), "")
@@ -102,12 +125,15 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
                      F.lit(".example.net"))
     octets = [F.pmod(draw(-n), F.lit(256)).cast("string") for n in (1, 2, 3, 4)]
     ip = F.concat_ws(".", F.when(attempt < 20, "10").otherwise(octets[3]), *octets[:3])
+    long_ip = F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c == ":", c).otherwise(
+        F.lower(F.hex(F.pmod(draw(i), F.lit(16)))))), "")
+    ip = F.when(value.contains(":"), long_ip).otherwise(ip)
     # Numbers with the exchange 555 belong to nobody.
     phone = F.when(attempt < 20, F.regexp_replace(alike, r"\d{3}([ .-]?\d{4})$", "555$1")).otherwise(alike)
     # A country's code stays, as do the zeros before an area code.
     prefix = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=\D)|\(?0+)", 0)
     phone = F.concat(prefix, phone.substr(F.length(prefix) + 1, F.length(value)))
-    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{IsLatin}"), "latin").otherwise("other")
     given, surname = F.lit(None).cast("string"), F.lit(None).cast("string")
     for (gender, letters), names in GIVEN.items():
         one = _pick(names, draw(-1))
@@ -116,20 +142,27 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
                                          F.when(attempt < 4, one).otherwise(more)))
     for letters, parts in SYLLABLES.items():
         made = _picks(parts, draw, F.floor(attempt / 4) + 2, "")
-        surname = F.coalesce(surname, F.when((kind == "surname") & (script == letters), F.initcap(made)))
+        second = _picks(parts, lambda n: draw(n + 100), F.lit(1), "")
+        double = F.when(value.contains("-"), F.concat(F.initcap(made), F.lit("-"), F.initcap(second)))
+        surname = F.coalesce(surname, F.when((kind == "surname") & (script == letters), F.coalesce(double, F.initcap(made))))
+    capitals = (value == F.upper(value)) & (F.length(value) > 1)
+    given, surname = (F.when(capitals, F.upper(name)).otherwise(name) for name in (given, surname))
     return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone)
             .when((kind == "secret") & value.rlike("^[0-9a-f]+$"), hexadecimal)
-            .when(kind.startswith("given"), given).when(kind == "surname", surname).otherwise(alike))
+            .when(kind.startswith("given"), F.coalesce(given, alike)).when(kind == "surname", F.coalesce(surname, alike))
+            .otherwise(alike))
 
 
 def _parts(found: Column) -> Column:
     """What a match consists of: its kind and value; of a name, title, given name and surname apart."""
-    kind = F.lit("name")
+    # Passwords are told by what stands before them, so nothing in the match itself shows that it is one.
+    kind = F.when(found.rlike(rf"^(?:{_FEMALE_TITLES}|{_MALE_TITLES}|{_TITLES})\.? "), "name").otherwise("secret")
     for name in reversed([k for k in PATTERNS if k != "name"]):
         kind = F.when(found.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     words = F.split(found, " ")
     last = F.size(words) - 1
-    gender = F.when(words[0].rlike(rf"^(?:{_FEMALE_TITLES})\.?$"), "given-f").otherwise("given-m")
+    gender = F.when(words[0].rlike(rf"^(?:{_FEMALE_TITLES})\.?$"), "given-f").when(
+        words[0].rlike(rf"^(?:{_MALE_TITLES})\.?$"), "given-m").otherwise("given-n")
     def one(k: Column, v: Column) -> Column:
         return F.struct(k.alias("kind"), v.alias("value"))
 
@@ -155,12 +188,12 @@ def _woven(between: Column, new: Column) -> Column:
     return F.array_join(F.zip_with(between, F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
 
 
-def register(values: DataFrame, key: str) -> DataFrame:
+def register(values: DataFrame, secret: str) -> DataFrame:
     """One distinct ``surrogate`` for each different ``kind`` and ``value``; none of them is itself a value."""
-    values = settled(values.distinct())
+    values, key = settled(values.distinct()), F.col("_key")
     waiting, fixed = values.withColumn("attempt", F.lit(0)), None
     while True:
-        tried = settled(waiting.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)))
+        tried = settled(waiting.withColumn("_key", hidden(secret)).withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)).drop("_key"))
         first = tried.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
         free = first.join(values.select("kind", F.col("value").alias("surrogate")), ["kind", "surrogate"], "left_anti")
         if fixed is not None:
@@ -179,7 +212,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     ``key`` is the caller's secret: the same key gives the same surrogates while the values stay the same.
     Only texts with personal data are shuffled, to meet their surrogates.
     """
-    one, two, spots, known, names = unused(docs, "_text_hash", "_text_hash_2", "_found", "_known", "_names")
+    one, two, spots, known, names, secret = unused(docs, "_text_hash", "_text_hash_2", "_found", "_known", "_names", "_secret")
     has = F.coalesce(F.col(text).rlike(_ANY), F.lit(False))
     marked = docs.where(has).withColumns({
         one: F.xxhash64(text), two: F.xxhash64(F.lit(1), text),
@@ -192,16 +225,17 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         F.map_from_entries(F.collect_list(F.struct(F.struct("kind", "value"), "surrogate"))).alias(known))
 
     def exchange(part: Column) -> Column:
-        initial = _alike(part["value"], lambda at: F.xxhash64(F.lit(key), part["kind"], part["value"], at))
+        initial = _alike(part["value"], lambda at: F.xxhash64(F.col(secret), part["kind"], part["value"], at))
         return F.when(part["kind"] == "initial", initial).otherwise(
             F.coalesce(F.element_at(F.col(known), part), part["value"]))
 
     new = F.transform(spots, lambda found: F.array_join(F.transform(found, exchange), " "))
     between = F.split(F.col(text), _ANY, -1)
     people = F.array_distinct(F.transform(F.filter(
-        F.flatten(spots), lambda part: part["kind"].isin(*_NAME_KINDS)), lambda part: part["value"]))
+        F.flatten(spots), lambda part: part["kind"].isin(*_NAME_KINDS) & ~F.lower(part["value"]).isin(*ORDINARY_NAMES)),
+        lambda part: part["value"]))
     between = F.when(F.size(F.col(names)) > 0, F.transform(between, lambda piece: _again(piece, F.col(names), F.col(known)))
                      ).otherwise(between)
     whole = _woven(between, new)
-    changed = marked.join(by_text, [one, two]).withColumn(names, people).withColumn(text, whole).select(*docs.columns)
+    changed = marked.join(by_text, [one, two], "left").withColumn(secret, hidden(key)).withColumn(names, people).withColumn(text, whole).select(*docs.columns)
     return docs.where(~has).unionByName(changed)

@@ -26,6 +26,7 @@ def test_stages_take_odd_rows(spark, tmp_dir):
     assert sorted(r["doc_id"] for r in unique.collect()) == [1, 3, 5]
     clean = {r["doc_id"]: r for r in corpus_pipeline.replace_private(spark, docs, tmp_dir).collect()}
     assert "me@mail" not in clean[5]["text"] and clean[5]["n_chars"] == len(clean[5]["text"]) and clean[1]["text"] == good
+    assert corpus_pipeline.replace_private(spark, docs.drop("n_chars"), tmp_dir).columns == ["doc_id", "text", "lang", "source"]
     rows = corpus_pipeline.run(spark, tmp_dir).collect()
     assert {r["doc_id"] for r in rows} <= {1, 3, 5} and all(r["n_tokens"] == len(r["ids"]) for r in rows)
 

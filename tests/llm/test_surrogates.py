@@ -37,7 +37,7 @@ def test_surrogates_are_consistent_and_of_the_same_kind(spark):
     assert re.fullmatch(r'Call \+1 \(\d{3}\) 555-\d{4} from (\d+\.){3}\d+; token = "[0-9a-f]{40}" and card \d{16}, thanks\.', new[2])
     assert not any(old in new[2] for old in ("7713", "97.51.17.173", SECRET, "4845168114407329"))
 
-    name = re.fullmatch(r"Mrs (\w+) (\w+) met Mr (\w+)\. Frau (\w+) and господин ([а-яА-Я]+) ([а-яА-Я]+) came; Herr (\w+) too\.", new[3])
+    name = re.fullmatch(r"Mrs (\w+) (\w+) met Mr (\w+)\. Frau (\w+) and господин ([а-яА-Я]+) ([а-яА-Я]+) came; Herr (\w+-\w+) too\.", new[3])
     assert name[2] == name[3] and len({name[2], name[4], name[7]}) == 3
     assert name[1] in surrogates.GIVEN["f", "latin"] and name[5] in surrogates.GIVEN["m", "cyrillic"]
     assert not {"Smith", "Müller", "Петров"} & set(re.findall(r"\w+", new[3]))
@@ -79,7 +79,7 @@ def test_names_are_replaced_whole_and_wherever_they_stand_again(spark):
         4: "The McDonald farm has no title here.",
     }
     new = {r["doc_id"]: r["text"] for r in replaced(spark, list(texts.items())).collect()}
-    one = re.fullmatch(r"Mr (\w+) met Mr (\w+) and Frau (\w+)\. (\w+)'s dog bit (\w+); (\w+) laughed\.", new[1])
+    one = re.fullmatch(r"Mr (\w+) met Mr (\w+) and Frau (\w+-\w+)\. (\w+)'s dog bit (\w+); (\w+-\w+) laughed\.", new[1])
     assert one.groups()[:3] == one.groups()[3:] and len(set(one.groups())) == 3
     two = re.fullmatch(r"(\w+) rang\. Mrs (\w+) (\w+) (\w+) came, (\w+) (\w+) left, and (\w+)-led talks ended\. Schmidtville stays\.", new[2])
     assert two[1] == two[4] == two[7] and two.group(2, 3) == two.group(5, 6)
@@ -105,3 +105,26 @@ def test_long_secrets_and_national_phone_numbers(spark):
         assert re.sub(r"\w", "", found) == re.sub(r"\w", "", value) or n < len(secrets)
         assert not any(value[k: k + 12] in found for k in range(4, len(value) - 12)), value
     assert new[len(secrets)].startswith("It is (0")
+
+
+def test_scripts_capitals_and_ordinary_words(spark):
+    # Persons, addresses and passwords made up for the test.
+    texts = {1: "Mr Long came. Long ago, in May, Mr May said so.", 2: "Dr. Jane Roe met Prof. ROE. Jane left.", 3: "Mrs SMITH wrote to 王小明@例子.test",
+             4: "Herr Γιώργος Παππάς, kurz Παππάς", 5: "from 2001:db8:85a3::8a2e:370:7334 at 12:30:45 with password=hunter2hunter2",
+             6: "Miss Ann-Marie Clay-Stone"}
+    new = {r["doc_id"]: r["text"] for r in replaced(spark, list(texts.items())).collect()}
+    assert re.fullmatch(r"Mr (?!Long)\w+ came\. Long ago, in May, Mr (?!May)\w+ said so\.", new[1])
+    two = re.fullmatch(r"Dr\. (\w+) (\w+) met Prof\. ([A-Z]+)\. (\w+) left\.", new[2])
+    assert two[1] == two[4] != "Jane" and "Roe" not in new[2] and "ROE" not in new[2]
+    three = re.fullmatch(r"Mrs ([A-Z]+) wrote to (\w+)@mail\d+\.example\.net", new[3])
+    assert three[1] != "SMITH" and all("\u4e00" <= c <= "\u9fff" for c in three[2]) and three[2] != "王小明"
+    four = re.fullmatch(r"Herr ([α-ωΑ-Ω]+) ([α-ωΑ-Ω]+), kurz ([α-ωΑ-Ω]+)", new[4])
+    assert four[2] == four[3] != "Παππάς"
+    five = re.fullmatch(r"from ([0-9a-f:]+) at 12:30:45 with password=(\w{14})", new[5])
+    assert five[1] != "2001:db8:85a3::8a2e:370:7334" and five[2] != "hunter2hunter2"
+    assert re.fullmatch(r"Miss \w+ [A-Z]\w+-[A-Z]\w+", new[6]) and "Clay" not in new[6]
+
+
+def test_plans_do_not_show_the_key(spark):
+    rows = replaced(spark, [(1, "Mr J. Doe wrote to a.b@mail.example.com")], "made-up-key")
+    assert "made-up-key" not in rows._jdf.queryExecution().toString()
