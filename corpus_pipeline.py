@@ -39,8 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates for personal data."""
+    """All documents, with surrogates for personal data; ``n_chars``, where there is one, follows the text."""
     replaced = surrogates.replace_personal_data(docs, session_secret(spark))
+    if "n_chars" not in docs.columns:
+        return replaced
     return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
