@@ -149,9 +149,11 @@ def fetch_requests(plan: DataFrame, transport, retry_attempts: int = 3, backoff_
     """
     import pandas as pd
 
+    parallelism = parallelism or plan.sparkSession.sparkContext.defaultParallelism
     if isinstance(transport, DataFrame):
-        return replay_requests(plan, transport, retry_attempts)
-    plan = plan.repartition(parallelism or plan.sparkSession.sparkContext.defaultParallelism, "run_id", "batch_no")
+        # Spread like fetched answers: a recorded table may come in few parts, and each body holds up to 1,000 persons.
+        return replay_requests(plan, transport, retry_attempts).repartition(parallelism, "run_id", "batch_no")
+    plan = plan.repartition(parallelism, "run_id", "batch_no")
 
     def fetch(batches):
         for pdf in batches:
