@@ -26,13 +26,13 @@ from masque.functions.jitter import bounded_shift, hash_steps, round_half_even
 from masque.operators import anonymize as anon
 from masque.operators import catalog as cat
 from masque.operators import envelopes as env
-from masque.operators import cross_table, exposure, quality, release, stats, tracing
+from masque.operators import cross_table, exposure, quality, release, slices, stats, tracing
 from masque.plans import private_release, report, runs, storage, views
 from masque.schemas import KM_PER_DEGREE
 from masque.shared import fresh_dir, session_secret
 from masque.sources import rest
 from masque.sources.requests import plan_requests
-from masque.streaming import landing
+from masque.streaming import batches, landing, late_windows, run_alerts
 from masque.sources.tables import read_table, table_path
 
 AS_OF = "2026-07-01"
@@ -544,3 +544,36 @@ def density_map(spark: SparkSession, tables: str) -> DataFrame:
 def landing_run_as_of(spark: SparkSession, tables: str) -> DataFrame:
     """Each delivery of a landed file with the run in force then, and its persons whom that run's filters exclude."""
     return tracing.landing_run_as_of(_records(spark, tables), read_table(spark, tables, "fetch_runs"))
+
+
+def slice_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Mail domains that any two age groups share, estimated from summaries kept with each append."""
+    base = fresh_dir(spark, "slices")
+    storage.create_table(spark, f"{base}/persons")
+    landed = anon.anonymize_persons(_records(spark, tables), as_of=AS_OF, seed=session_secret(spark), radius_km=RADIUS_KM)
+    for rows in (_persons(spark, tables), landed):
+        storage.append(rows, f"{base}/persons")
+        slices.summaries(rows).write.mode("append").parquet(f"{base}/summaries")
+    return slices.overlap(spark.read.parquet(f"{base}/summaries"))
+
+
+# --- watching the feeds ---------------------------------------------------------------------------
+
+def _table_stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return batches.parquet_stream(spark, table_path(tables, name), read_table(spark, tables, name).schema)
+
+
+def late_landing_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Persons per day of fetching, with those whose files landed more than 48 hours later counted apart."""
+    base = fresh_dir(spark, "late-windows")
+    windows = late_windows.DayWindows(f"{base}/days")
+    batches.run_available(_table_stream(spark, tables, "person_records"), windows.add, f"{base}/checkpoint")
+    return windows.counts(spark)
+
+
+def missing_run_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """One alert for each half-hour in which a scheduled run was due and none came."""
+    base = fresh_dir(spark, "run-alerts")
+    watch = run_alerts.RunWatch(f"{base}/alerts")
+    batches.run_available(_table_stream(spark, tables, "fetch_runs"), watch.add, f"{base}/checkpoint")
+    return watch.alerts(spark)
