@@ -1,5 +1,6 @@
 import os
 import tempfile
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -34,3 +35,18 @@ def data_root():
 @pytest.fixture
 def tmp_dir():
     return tempfile.mkdtemp(prefix="masque-case-")
+
+
+@pytest.fixture
+def broadcast_limit(spark):
+    """Within ``with broadcast_limit("64m")``, a join that broadcasts more than that fails."""
+    @contextmanager
+    def limit(size):
+        name = "spark.sql.maxBroadcastTableSize"
+        before = spark.conf.get(name)
+        spark.conf.set(name, size)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+    return limit

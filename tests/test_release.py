@@ -90,7 +90,7 @@ def test_rebuilding_ignores_repeated_input(spark, data_root, tmp_dir):
 def test_density_map_equals_recursion(spark):
     rng = random.Random(9)
     points = [(rng.gauss(48, 2), rng.gauss(11, 3)) for _ in range(600)] + [(10.0, 10.0)] * 7 + [(-256.0, 255.9)] * 5
-    points += [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(60)]
+    points += [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(1000)]
     odd = [(None, 1.0), (1.0, None), (float("nan"), 1.0), (256.0, 1.0), (1.0, -300.0)]
     expected = {}
 
@@ -110,3 +110,10 @@ def test_density_map_equals_recursion(spark):
     got = {(r["level"], r["south"], r["west"]): (r["size"], r["persons"]) for r in release.density_map(df).collect()}
     assert got == expected and len(got) > 20 and max(level for level, _, _ in got) == 12
     assert release.density_map(df.limit(4)).count() == 0
+
+
+def test_a_map_of_many_places_broadcasts_little(spark, broadcast_limit):
+    places = spark.range(250_000).selectExpr("id DIV 500 * 0.125D - 30 AS latitude", "id % 500 * 0.125D AS longitude")
+    with broadcast_limit("64m"):
+        found = release.density_map(places, k=1)
+        assert found.selectExpr("count(*)", "sum(persons)", "min(level)").first()[:] == (250_000, 250_000, 12)
