@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from masque.shared import settled
+
 BUCKETS = 1 << 14
 
 
@@ -29,8 +31,9 @@ def signatures(values: DataFrame) -> DataFrame:
     traits = [text, shape, F.length(text).cast("string"), F.substring(text, 1, 3), F.substring(text, -4, 4), size]
     buckets = F.array(*[F.when(trait.isNotNull(), F.struct(F.lit(n).alias("trait"), F.pmod(F.xxhash64(trait), F.lit(BUCKETS)).alias("bucket")))
                         for n, trait in enumerate(traits)])
-    counted = (values.where(text.isNotNull()).select("name", F.explode(buckets).alias("at")).where("at IS NOT NULL")
-               .groupBy("name", "at").agg(F.count(F.lit(1)).alias("n")))
+    # Used twice below, so it is settled first; otherwise all values would be read and described twice.
+    counted = settled(values.where(text.isNotNull()).select("name", F.explode(buckets).alias("at")).where("at IS NOT NULL")
+                      .groupBy("name", "at").agg(F.count(F.lit(1)).alias("n")))
     # Every value has a length, so the counts of that trait add up to the number of values.
     totals = counted.where("at.trait = 2").groupBy("name").agg(F.sum("n").alias("total"))
     return counted.join(totals, "name").select("name", "at", (F.col("n") / F.col("total")).alias("share"))
