@@ -62,7 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the text they decode to."""
     ranks = bpe.read_ranks(vocabulary_path())
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    decoded = bpe.encode_and_decode(docs, ranks)
     return bpe.digests(decoded, "ids")
 
 

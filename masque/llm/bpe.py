@@ -59,6 +59,7 @@ class Encoder:
                     self.merges[left][right] = rank
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
         self.byte_merges = np.array([self.merges[a].get(b, -1) for a in self.bytes for b in self.bytes])
+        self.tokens = Tokens(ranks)
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
@@ -180,20 +181,39 @@ def _lists(parts: list[bytes], values: pa.Array, width: int, kind: pa.DataType)
     return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), values).cast(pa.list_(kind))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], name: str = "ids") -> DataFrame:
-    """``doc_id`` and ``name``, the ids of the whole ``text``, of every row of ``docs``."""
+def _encoded(docs: DataFrame, ranks: dict[bytes, int], name: str, decoded: str | None) -> DataFrame:
+    """``doc_id``, ``name`` and, if there is to be such a column, ``decoded``, all made by the same Python worker."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary, whose size is fixed
     vocabulary = uuid.uuid4().hex
+    names = ["doc_id", name, *([decoded] if decoded else [])]
+
+    def documents(batch: pa.RecordBatch, encoder: Encoder) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batch):
+            found = encoder.encode(part.column("text").to_pylist())
+            ids = _lists(found, pa.array(np.frombuffer(b"".join(found), np.int32)), 4, pa.int32())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, *([encoder.tokens.decode(ids)] if decoded else [])], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary, shared)
         for batch in batches:
-            for part in _parts(batch):
-                found = encoder.encode(part.column("text").to_pylist())
-                ids = _lists(found, pa.array(np.frombuffer(b"".join(found), np.int32)), 4, pa.int32())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", name])
+            yield from documents(batch, encoder)
+            del batch  # before the next one is read
+
+    kinds = ["long", "array<int>", "binary"]
+    return docs.select("doc_id", "text").mapInArrow(run, ", ".join(f"`{n}` {kind}" for n, kind in zip(names, kinds, strict=False)))
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], name: str = "ids") -> DataFrame:
+    """``doc_id`` and ``name``, the ids of the whole ``text``, of every row of ``docs``."""
+    return _encoded(docs, ranks, name, None)
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], name: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """The same as ``decode`` applied to ``encode``'s result, with one Python worker a task instead of two.
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, `{name}` array<int>")
+    Ids take as much memory as their texts, so a second worker and the batches sent to it are dear.
+    """
+    return _encoded(docs, ranks, name, decoded)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", name: str = "decoded") -> DataFrame:

@@ -101,7 +101,7 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of ids and bytes."""
     ranks = bpe.read_ranks(vocabulary_path())
-    return bpe.digests(bpe.decode(bpe.encode(read_table(spark, tables, "documents"), ranks), ranks))
+    return bpe.digests(bpe.encode_and_decode(read_table(spark, tables, "documents"), ranks))
 
 
 def vector_compression(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from masque.llm import bpe
 
 LIBRARY_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,3 +51,12 @@ def test_pieces_are_forgotten_and_learnt_again(ranks, library, monkeypatch):
     encoder = bpe.Encoder(ranks)
     for text in ["some words to know", "other words again", "some words to know"]:
         assert memoryview(encoder.encode([text])[0]).cast("i").tolist() == library.encode_ordinary(text)
+
+
+def test_one_worker_encodes_and_decodes(spark, ranks):
+    docs = spark.createDataFrame([(n, t) for n, t in enumerate(ODD * 30)], "doc_id long, text string").coalesce(1)
+    together = bpe.encode_and_decode(docs, ranks, "a b", "text back")
+    assert together.columns == ["doc_id", "a b", "text back"]
+    assert together.collect() == bpe.decode(bpe.encode(docs, ranks), ranks).collect()
+    # A second worker for each task, and the ids sent to it, would take as much memory again.
+    assert corpus_pipeline.encode(spark, docs, "")._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
