@@ -21,6 +21,9 @@ data; repeated rows get equal texts; extra columns are kept.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +67,18 @@ PATTERNS = {
     "name": rf"(?<!\p{{L}})(?:{_FEMALE_TITLES}|{_MALE_TITLES}|{_TITLES})\.? {_BETWEEN}{_NAME_WORD}(?: {_BETWEEN}{_NAME_WORD})*+",
 }
 _ANY = "|".join(PATTERNS.values())
+#: What every match of these kinds contains.  Each begins with a rare character, so it is found or missed several times
+#: faster than the kinds' own patterns, which look around at every letter.
+_SIGNS = (
+    (("email",), r"@[\p{L}\p{N}-]++\.[\p{L}\p{N}-]"),
+    (("secret",), r"[0-9a-f]{32}"),
+    (("secret",), r"[Agsx](?:KIA|hp_|k-|ox[bp]-)[A-Za-z0-9_-]{16}"),
+    (("secret",), r"[:=\x22'] ?(?<=(?:[Pp]assword|[Ss]ecret|[Tt]oken|[Kk]ey)[\x22']?[:= ]{1,3}[\x22']?)[A-Za-z0-9+/_-]{8}"),
+    (("ip",), r"[.:](?:\d{1,3}\.\d{1,3}\.\d|[0-9a-fA-F]{0,4}:[0-9a-fA-F])"),
+    (("phone", "card"), r"\d(?:[ ./()-]{0,4}\d){6}"),
+    (("name",), rf"[DFHMPS]\p{{L}}++\.? (?<=(?:{_FEMALE_TITLES}|{_MALE_TITLES}|{_TITLES})\.? )"),
+    (("name",), r"оспо(?:дин|жа)\.? "),
+)
 #: Kinds of name words that are looked for again without a title; of a word that is several, the first counts.
 _NAME_KINDS = ("surname", "given-f", "given-m", "given-n")
 
@@ -153,6 +168,12 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: Column) -> Colu
             .otherwise(alike))
 
 
+def has_personal_data(text: Column) -> Column:
+    """Whether any of ``PATTERNS`` fits somewhere in ``text``; false for null."""
+    fits = [text.rlike(sign) & text.rlike("|".join(PATTERNS[kind] for kind in kinds)) for kinds, sign in _SIGNS]
+    return F.coalesce(reduce(or_, fits), F.lit(False))
+
+
 def _parts(found: Column) -> Column:
     """What a match consists of: its kind and value; of a name, title, given name and surname apart."""
     # Passwords are told by what stands before them, so nothing in the match itself shows that it is one.
@@ -213,7 +234,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     Only texts with personal data are shuffled, to meet their surrogates.
     """
     one, two, spots, known, names, secret = unused(docs, "_text_hash", "_text_hash_2", "_found", "_known", "_names", "_secret")
-    has = F.coalesce(F.col(text).rlike(_ANY), F.lit(False))
+    has = has_personal_data(F.col(text))
     marked = docs.where(has).withColumns({
         one: F.xxhash64(text), two: F.xxhash64(F.lit(1), text),
         spots: F.transform(F.regexp_extract_all(text, F.lit(f"({_ANY})"), F.lit(1)), _parts)})

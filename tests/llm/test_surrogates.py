@@ -1,4 +1,6 @@
+import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -128,3 +130,38 @@ def test_scripts_capitals_and_ordinary_words(spark):
 def test_plans_do_not_show_the_key(spark):
     rows = replaced(spark, [(1, "Mr J. Doe wrote to a.b@mail.example.com")], "made-up-key")
     assert "made-up-key" not in rows._jdf.queryExecution().toString()
+
+
+def test_texts_with_personal_data_are_told_as_by_the_patterns_themselves(spark):
+    # Addresses, numbers, persons and secrets made up for the test, whole and with characters lost or exchanged.
+    titles = "|".join((surrogates._FEMALE_TITLES, surrogates._MALE_TITLES, surrogates._TITLES)).split("|")
+    whole = [f"{title}{dot} Roe" for title in titles for dot in ("", ".")] + [
+        "a@b.c", "王小明@例子.test", "0123456789abcdef" * 2, "abcdefab" * 4, "AKIA" + "B7" * 8, "ghp_" + "q7" * 8, "xoxb-" + "1a" * 8,
+        "xoxp-" + "1a" * 8, "sk-" + "Z_" * 8, "password=hunter22", "Secret: 'hunter22", "token 'hunter22", 'key" : "hunter22', "Key= hunter22",
+        "1.2.3.4", "v11.22.33.44", "1:2:3:4:5:6:7:8", "a::b", "2001:db8::7334", "+1 (2) 3 4 5 6 7 8", "+1234567", "+49 30 5551234",
+        "(03) / 1 2 3 4 5", "(030) 555-1234", "0312345", "03 / 1 2 3 4 5", "0049 30 5551234", "415-555-2671", "4845 1681 1440 7329", "4845168114407"]
+    rng = random.Random(3)
+    texts = [before + value + after for value in whole for before in ("", "so ", "x", "é", "7", ".", "(") for after in ("", " ok", "7", ".")]
+    for value in whole * 60:
+        at = rng.randrange(len(value))
+        texts.append(value[:at] + rng.choice(["", " ", ".", ":", "-", "5", "a", "M", "@", "'"]) + value[at + rng.randrange(2):])
+    df = spark.createDataFrame([(t,) for t in [*texts, "", None]], "text string")
+    rows = df.select("text", surrogates.has_personal_data(F.col("text")).alias("has"),
+                     F.coalesce(F.col("text").rlike(surrogates._ANY), F.lit(False)).alias("expected")).collect()
+    assert [r["text"] for r in rows if r["has"] != r["expected"]] == []
+    assert {r["text"] for r in rows if r["has"]} >= set(whole) and sum(not r["has"] for r in rows) > 500
+
+
+def test_texts_without_personal_data_are_passed_over_fast(spark):
+    prose = "The river runs past old mills, and few people walk there after dark; in 1987 it froze. " * 40
+    df = spark.range(0, 4000, 1, 4).select(F.concat(F.lit(prose), F.col("id").cast("string")).alias("text"))
+
+    def seconds(condition):
+        took = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert df.where(condition).count() == 0
+            took.append(time.perf_counter() - start)
+        return min(took)
+
+    assert seconds(surrogates.has_personal_data(F.col("text"))) < 0.7 * seconds(F.col("text").rlike(surrogates._ANY))
